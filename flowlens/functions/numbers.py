@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PLAIN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-_INFINITE = r"^(?i)[+-]?(inf|infinity)$"
-_NAN = r"^(?i)[+-]?nan$"
+_PLAIN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
+_INFINITE = r"(?i)^[+-]?(inf|infinity)\z"
+_NAN = r"(?i)^[+-]?nan\z"
 
 
 def read_number(c: Column) -> Column:

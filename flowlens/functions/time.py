@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 _DATE = r"(\d{1,2})/(\d{1,2})/(\d{4})"
 _TIME = r"(\d{1,2}):(\d{1,2}):(\d{1,2})"
-_WITH_MARKER = rf"^{_DATE} {_TIME} ([AaPp][Mm])$"
-_NO_MARKER = rf"^{_DATE} {_TIME}$"
+_WITH_MARKER = rf"^{_DATE} {_TIME} ([AaPp][Mm])\z"
+_NO_MARKER = rf"^{_DATE} {_TIME}\z"
 
 
 def strip_meridiem(c: Column) -> Column:
