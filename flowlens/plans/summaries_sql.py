@@ -146,3 +146,22 @@ KNN_NEIGHBORS_SQL = knn() + "SELECT row_id, neighbor_id, neighbor_label, distanc
 KNN_CLASSIFY_SQL = knn() + "SELECT z.row_id, z.label, pred.prediction FROM pred JOIN z USING (row_id)"
 KNN_CONFUSION_MATRIX_SQL = (knn() + "SELECT z.label, pred.prediction, count(*) AS n FROM pred JOIN z USING (row_id) "
                             "GROUP BY ALL")
+
+
+def flow_balanced(clock: str = "auto", cap: int = 3496) -> str:
+    """Balanced rows built from the labelled flow rollup, capped per class."""
+    from flowlens.plans.flows_sql import rollup
+    return balanced(rollup("src_ip, dst_ip, minute, label", clock=clock), str(cap))
+
+
+def detect(clock: str = "auto") -> str:
+    """One row (n, n_correct, accuracy) of the detector on held-out rows."""
+    return (knn(10, flow_balanced(clock)) + "SELECT count(*) AS n, CAST(count_if(z.label = pred.prediction) AS BIGINT) "
+            "AS n_correct, count_if(z.label = pred.prediction) / count(*) AS accuracy FROM pred JOIN z USING (row_id)")
+
+
+DETECT_DDOS_SQL = detect("auto")
+DETECT_DDOS_FOLD12_SQL = detect("fold12")
+BALANCED_LABELS_SQL = f"SELECT DISTINCT label FROM ({flow_balanced()})"
+BALANCED_SCATTER_SQL = (f"SELECT CASE WHEN label = 'ddos' THEN 'ddos' ELSE 'other' END AS class, fwd_pkts_sum AS x, "
+                        f"bwd_pkts_sum AS y, count(*) AS n FROM ({flow_balanced()}) GROUP BY ALL")
