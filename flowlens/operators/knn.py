@@ -102,9 +102,22 @@ def _pair_schema(qid_type, tid_type, label_type) -> T.StructType:
     ])
 
 
+def _dtype(t: T.DataType) -> str:
+    if isinstance(t, T.LongType):
+        return "int64"
+    if isinstance(t, T.IntegerType):
+        return "int32"
+    if isinstance(t, T.DoubleType):
+        return "float64"
+    return "object"
+
+
 def _frame(schema, q, t, lab, d2) -> pd.DataFrame:
-    return pd.DataFrame({"_qid": q, "_tid": t, "_label": lab, "_d2": d2},
-                        columns=[f.name for f in schema.fields])
+    """Kernel output with the column types of ``schema`` (also when empty)."""
+    cols = {}
+    for f, values in zip(schema.fields, (q, t, lab, d2)):
+        cols[f.name] = pd.Series(values, dtype=_dtype(f.dataType))
+    return pd.DataFrame(cols, columns=[f.name for f in schema.fields])
 
 
 def _merge_topk(pairs: DataFrame, k: int) -> DataFrame:
