@@ -10,6 +10,15 @@ watermark: a flow whose window ends at or before the watermark is dropped,
 and a window is appended to the output once the watermark passes its end.
 The watermark is declared on the parsed rows before any filter, so every
 accepted flow with a readable time advances it.
+
+Since Spark 3.4 a stateful operator filters late rows with the watermark of
+the previous micro-batch (so that chained stateful operators agree), which
+lags the lateness rule by one file.  These jobs hold a single stateful
+operator, so with ``per_file_watermark=True`` (the default) they switch the
+session to the single-operator behaviour
+(``spark.sql.streaming.statefulOperator.allowMultiple=false``): each file is
+then judged against the latest time of all files before it, exactly as the
+batch replay in ``flowlens.streaming.replay`` defines.
 """
 
 from __future__ import annotations
@@ -41,6 +50,11 @@ def landing_flows(spark: SparkSession, landing_dir: str, files_per_trigger: int
     return flows.withColumn("event_time", parse_flow_time(F.col("timestamp"), "auto"))
 
 
+def _per_file_watermark(spark: SparkSession, enabled: bool) -> None:
+    if enabled:
+        spark.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
+
+
 def _windowed(flows: DataFrame, keys: list[str], lateness: str) -> DataFrame:
     rows = (flows.withWatermark("event_time", lateness)
             .withColumn("size_ratio", size_ratio(F.col("fwd_pkt_len_mean"), F.col("bwd_pkt_len_mean"))))
@@ -50,8 +64,10 @@ def _windowed(flows: DataFrame, keys: list[str], lateness: str) -> DataFrame:
 
 
 def start_minute_rollup(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint: str,
-                        lateness: str = LATENESS, trigger: dict | None = None) -> StreamingQuery:
+                        lateness: str = LATENESS, trigger: dict | None = None,
+                        per_file_watermark: bool = True) -> StreamingQuery:
     """Append closed (source, destination, minute, label) groups to a Parquet table."""
+    _per_file_watermark(spark, per_file_watermark)
     agg = _windowed(landing_flows(spark, landing_dir), ["src_ip", "dst_ip", "label"], lateness)
     writer = (agg.where(F.col("label").isNotNull()).writeStream.outputMode("append").format("parquet")
               .option("path", output_dir).option("checkpointLocation", checkpoint))
@@ -73,13 +89,14 @@ def start_label_counts(spark: SparkSession, landing_dir: str, output_dir: str, c
 
 def start_minute_scoring(spark: SparkSession, landing_dir: str, training: DataFrame, output_dir: str,
                          checkpoint: str, k: int = 10, lateness: str = LATENESS,
-                         trigger: dict | None = None) -> StreamingQuery:
+                         trigger: dict | None = None, per_file_watermark: bool = True) -> StreamingQuery:
     """Score closed (source, destination, minute) groups as files land.
 
     ``training`` (rows with ``row_id``, ``label`` and the model features) is
     fitted once; each micro-batch of closed groups is voted on and written to
     ``output_dir/batch=<id>``, replaced if the batch is retried.
     """
+    _per_file_watermark(spark, per_file_watermark)
     train = training.select("row_id", "label", *MODEL_FEATURES).cache()
     groups = _windowed(landing_flows(spark, landing_dir), ["src_ip", "dst_ip"], lateness)
 
