@@ -6,9 +6,12 @@ n-th key is found first and the choice becomes a plain filter:
 
 1. count rows per 4-hex-digit hash prefix (at most 65,536 small rows reach
    the driver) and find the prefix in which the n-th row falls;
-2. take an ordered limit inside that one prefix only (about N/65,536 rows) to
-   find the exact boundary key;
-3. keep rows whose (hash, identity) is at or below the boundary.
+2. while that prefix still holds more than ``SLICE_ROWS`` rows, count its
+   rows per next 4 hex digits and narrow to the sub-prefix holding the n-th
+   row (each level divides the slice by about 65,536);
+3. inside the final slice, take an ordered limit and keep only its last key,
+   computed on executors, so one row reaches the driver;
+4. keep rows whose (hash, identity) is at or below the boundary.
 
 The result is the same for any partitioning of the input.
 """
@@ -27,6 +30,7 @@ from flowlens.runtime import cut_lineage
 from flowlens.schema import ATTACK_LABEL, MEASURES, ROLLUP_KEYS
 
 PREFIX_DIGITS = 4
+SLICE_ROWS = 200_000
 
 
 @dataclass(frozen=True)
@@ -37,6 +41,25 @@ class Boundary:
     total: int
 
 
+def _prefix_counts(df: DataFrame, where: Column, group: Column, digits: int) -> dict:
+    """Rows per (group value, hash prefix of ``digits`` hex digits)."""
+    prefix = F.substring(F.col("_bh"), 1, digits)
+    out: dict = {}
+    for r in df.where(where).groupBy(group.alias("_g"), prefix.alias("_p")).count().collect():
+        out.setdefault(r["_g"], []).append((r["_p"], r["count"]))
+    return out
+
+
+def _locate(buckets: list, n: int, descending: bool) -> tuple:
+    """The bucket holding the n-th row in order: (prefix, rows before it, size)."""
+    seen = 0
+    for p, c in sorted(buckets, reverse=descending):
+        if seen + c >= n:
+            return p, seen, c
+        seen += c
+    raise ValueError("n exceeds the rows counted")
+
+
 def _boundaries(df: DataFrame, group: Column, hash_col: str, ident_col: str,
                 wanted: dict, descending: bool) -> dict:
     """Per group value g, the key of the ``wanted[g]``-th row in hash order.
@@ -44,32 +67,31 @@ def _boundaries(df: DataFrame, group: Column, hash_col: str, ident_col: str,
     ``wanted`` maps group values to row counts; groups whose count reaches or
     exceeds their size get no boundary (every row is kept).
     """
-    prefix = F.substring(F.col(hash_col), 1, PREFIX_DIGITS)
-    hist = (df.groupBy(group.alias("_g"), prefix.alias("_p")).count().collect())
-    by_group: dict = {}
-    for r in hist:
-        by_group.setdefault(r["_g"], []).append((r["_p"], r["count"]))
+    hashed = df.withColumn("_bh", F.col(hash_col))
+    by_group = _prefix_counts(hashed, F.lit(True), group, PREFIX_DIGITS)
     out = {}
     for g, n in wanted.items():
-        buckets = sorted(by_group.get(g, []), reverse=descending)
+        buckets = by_group.get(g, [])
         total = sum(c for _, c in buckets)
         if n >= total:
             out[g] = Boundary(None, None, total)
             continue
-        seen = 0
-        for p, c in buckets:
-            if seen + c >= n:
-                r = n - seen
-                order = [F.col(hash_col), F.col(ident_col)]
-                if descending:
-                    order = [o.desc() for o in order]
-                inside = (df.where((group == F.lit(g)) & (prefix == F.lit(p)))
-                          .orderBy(*order).limit(r)
-                          .select(hash_col, ident_col))
-                last = inside.collect()[-1]
-                out[g] = Boundary(last[hash_col], last[ident_col], total)
-                break
-            seen += c
+        in_group = group == F.lit(g)
+        p, seen, size = _locate(buckets, n, descending)
+        digits = PREFIX_DIGITS
+        while size > SLICE_ROWS and digits < 32:
+            digits = min(32, digits + PREFIX_DIGITS)
+            inner = _prefix_counts(hashed, in_group & F.col("_bh").startswith(p), F.lit(0), digits)[0]
+            p, before, size = _locate(inner, n - seen, descending)
+            seen += before
+        order = [F.col(hash_col), F.col(ident_col)]
+        if descending:
+            order = [o.desc() for o in order]
+        inside = (hashed.where(in_group & F.col("_bh").startswith(p))
+                  .orderBy(*order).limit(n - seen))
+        key = F.struct(F.col(hash_col).alias("h"), F.col(ident_col).alias("i"))
+        last = inside.agg((F.min(key) if descending else F.max(key)).alias("k")).collect()[0]["k"]
+        out[g] = Boundary(last["h"], last["i"], total)
     return out
 
 

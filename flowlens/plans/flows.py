@@ -157,9 +157,15 @@ def write_minute_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def save_minute_rollup(rollup_rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with ``rollup_rows``, partitioned by the
     UTC day of the minute (NULL minutes in a partition of their own); a rerun
-    overwrites, never appends.  Returns the table as read back."""
+    overwrites, never appends.  Returns the table as read back.
+
+    Rows are range-partitioned on (day, minute, source, destination) before
+    the write: each task covers a contiguous stretch of time, so it writes
+    files for one or two days only, while a busy day or minute is still spread
+    over many tasks instead of landing in one.
+    """
     spark = rollup_rows.sparkSession
     (rollup_rows.withColumn("day", utc_day(F.col("minute")))
-     .repartition("day")
+     .repartitionByRange("day", "minute", "src_ip", "dst_ip")
      .write.mode("overwrite").partitionBy("day").parquet(path))
     return spark.read.parquet(path).select(*ROLLUP_KEYS, *MEASURES)

@@ -80,3 +80,15 @@ def test_rollup_plan_is_one_shuffle_without_python(spark):
     plan = r._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert plan.count("Exchange hashpartitioning") <= 1
+
+
+def test_saved_rollup_round_trips_and_reruns_overwrite(spark, scratch_dir):
+    import os
+
+    from flowlens.plans.flows import save_minute_rollup
+    r = rollup_flows(labelled(project_flows(flow_rows(spark))))
+    want = sorted(tuple(x) for x in r.collect())
+    path = os.path.join(scratch_dir, "minute_rollup")
+    assert sorted(tuple(x) for x in save_minute_rollup(r, path).collect()) == want
+    assert sorted(tuple(x) for x in save_minute_rollup(r, path).collect()) == want
+    assert sorted(f for f in os.listdir(path) if not f.startswith(".")) == ["_SUCCESS", "day=2024-01-13"]

@@ -94,3 +94,17 @@ def test_exact_split_sizes(spark):
     assert len(test_ids) == 3
     want = set(sorted((f"r{i}" for i in range(10)), key=lambda s: (md5("split|42|" + s), s), reverse=True)[:3])
     assert test_ids == want
+
+
+@pytest.mark.parametrize("descending", [False, True])
+def test_narrowing_prefixes_gives_the_same_rows(spark, monkeypatch, descending):
+    from flowlens.operators import sampling
+    # a small slice bound forces the boundary search through several prefix levels
+    monkeypatch.setattr(sampling, "SLICE_ROWS", 3)
+    monkeypatch.setattr(sampling, "PREFIX_DIGITS", 1)
+    df = spark.range(0, 500).select(F.col("id").cast("string").alias("i"),
+                                    F.md5(F.col("id").cast("string")).alias("h"))
+    want = sorted(((r.h, r.i) for r in df.collect()), reverse=descending)
+    for n in (1, 7, 250, 499, 500, 600):
+        got = sorted((r.h, r.i) for r in first_by_hash(df.repartition(5), n, "h", "i", descending).collect())
+        assert got == sorted(want[:n]), n
