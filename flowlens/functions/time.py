@@ -23,46 +23,64 @@ from pyspark.sql import functions as F
 
 _DATE = r"(\d{1,2})/(\d{1,2})/(\d{4})"
 _TIME = r"(\d{1,2}):(\d{1,2}):(\d{1,2})"
-_WITH_MARKER = rf"^{_DATE} {_TIME} ([AaPp][Mm])\z"
+_ANY_CLOCK = rf"^{_DATE} {_TIME}( [AaPp][Mm])?\z"
 _NO_MARKER = rf"^{_DATE} {_TIME}\z"
 
+# Each text is matched against one pattern and split once; the calendar
+# arithmetic below is plain integer math, so the whole reading stays inside
+# generated code (several times faster than extracting each field by regex).
+
 
 def strip_meridiem(c: Column) -> Column:
     """Delete every upper-case ' AM' and ' PM', wherever it occurs."""
     return F.regexp_replace(c, " (AM|PM)", "")
 
 
-def _epoch_seconds(text: Column, pattern: str, hour: Column | None, hour_ok: Column | None) -> Column:
-    """Seconds since the epoch of day-first text matching ``pattern``, or NULL."""
+def _fields(text: Column) -> list[Column]:
+    """Day, month, year, hour, minute, second and the marker (or NULL) of
+    text already known to have the expected shape."""
+    parts = F.split(text, "[/ :]")
+    return [F.get(parts, i).try_cast("int") for i in range(6)] + [F.upper(F.get(parts, 6))]
+
+
+def _div(a: Column, b: int) -> Column:
+    return F.floor(a / F.lit(b))
+
+
+def _days_since_epoch(year: Column, month: Column, day: Column) -> tuple[Column, Column]:
+    """(days from 1970-01-01, whether the date exists) on the proleptic
+    Gregorian calendar, for years 1 to 9999."""
+    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
+    month_days = (F.when(month == 2, F.when(leap, 29).otherwise(28))
+                  .when(month.isin(4, 6, 9, 11), 30).otherwise(31))
+    valid = (year >= 1) & (month >= 1) & (month <= 12) & (day >= 1) & (day <= month_days)
+    # count years from March, so the leap day ends the counted year
+    y = year - F.when(month <= 2, 1).otherwise(0)
+    era = _div(y, 400)
+    year_of_era = y - era * 400
+    day_of_year = _div(153 * (month + F.when(month > 2, -3).otherwise(9)) + 2, 5) + day - 1
+    day_of_era = year_of_era * 365 + _div(year_of_era, 4) - _div(year_of_era, 100) + day_of_year
+    return era * 146097 + day_of_era - 719468, valid
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, pattern, i).try_cast("int")
 
-    day, month, year, h, m, s = (part(i) for i in range(1, 7))
-    h24 = h if hour is None else hour
-    iso = F.format_string("%04d-%02d-%02d", year, month, day)
-    date = F.try_to_date(iso, "yyyy-MM-dd")
-    ok = text.rlike(pattern) & (m <= 59) & (s <= 59) & date.isNotNull()
-    if hour_ok is not None:
-        ok = ok & hour_ok
-    secs = F.unix_date(date).cast("long") * 86400 + h24 * 3600 + m * 60 + s
-    return F.when(ok, secs)
+def _seconds(shape_ok: Column, day, month, year, hour24, hour_ok, minute, second) -> Column:
+    days, date_ok = _days_since_epoch(year, month, day)
+    ok = shape_ok & date_ok & hour_ok & (minute <= 59) & (second <= 59)
+    return F.when(ok, days.cast("long") * 86400 + hour24 * 3600 + minute * 60 + second)
 
 
 def _auto_seconds(c: Column) -> Column:
-    h12 = F.regexp_extract(c, _WITH_MARKER, 4).try_cast("int")
-    pm = F.upper(F.regexp_extract(c, _WITH_MARKER, 7)) == "PM"
-    hour12 = (h12 % 12) + F.when(pm, 12).otherwise(0)
-    with_marker = _epoch_seconds(c, _WITH_MARKER, hour12, (h12 >= 1) & (h12 <= 12))
-    h24 = F.regexp_extract(c, _NO_MARKER, 4).try_cast("int")
-    no_marker = _epoch_seconds(c, _NO_MARKER, None, h24 <= 23)
-    return F.when(c.rlike(_WITH_MARKER), with_marker).otherwise(no_marker)
+    day, month, year, h, m, s, marker = _fields(c)
+    has_marker = marker.isNotNull()
+    hour24 = F.when(has_marker, h % 12 + F.when(marker == "PM", 12).otherwise(0)).otherwise(h)
+    hour_ok = F.when(has_marker, (h >= 1) & (h <= 12)).otherwise(h <= 23)
+    return _seconds(c.rlike(_ANY_CLOCK), day, month, year, hour24, hour_ok, m, s)
 
 
 def _fold12_seconds(c: Column) -> Column:
     folded = strip_meridiem(c)
-    h = F.regexp_extract(folded, _NO_MARKER, 4).try_cast("int")
-    return _epoch_seconds(folded, _NO_MARKER, h % 12, (h >= 1) & (h <= 12))
+    day, month, year, h, m, s, _ = _fields(folded)
+    return _seconds(folded.rlike(_NO_MARKER), day, month, year, h % 12, (h >= 1) & (h <= 12), m, s)
 
 
 def parse_flow_time(c: Column, clock: str = "auto") -> Column:

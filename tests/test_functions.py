@@ -83,3 +83,57 @@ def test_size_ratio(spark):
 def test_unknown_clock(clock):
     with pytest.raises(ValueError):
         parse_flow_time(F.col("t"), clock)
+
+
+def _brute_force(text, clock):
+    """Python's own calendar, field by field, as the reading is specified."""
+    import re
+    if text is None:
+        return None
+    if clock == "fold12":
+        text = re.sub(" (AM|PM)", "", text)
+        m = re.fullmatch(r"(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{1,2}):(\d{1,2})", text, re.ASCII)
+        if not m:
+            return None
+        d, mo, y, h, mi, s = map(int, m.groups())
+        if not 1 <= h <= 12:
+            return None
+        h %= 12
+    else:
+        m = re.fullmatch(r"(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{1,2}):(\d{1,2})( [AaPp][Mm])?", text, re.ASCII)
+        if not m:
+            return None
+        d, mo, y, h, mi, s = map(int, m.groups()[:6])
+        if m.group(7):
+            if not 1 <= h <= 12:
+                return None
+            h = h % 12 + (12 if m.group(7).strip().upper() == "PM" else 0)
+        elif h > 23:
+            return None
+    if mi > 59 or s > 59:
+        return None
+    try:
+        moment = dt.datetime(y, mo, d, h, mi, s)
+    except ValueError:
+        return None
+    return int((moment - dt.datetime(1970, 1, 1)).total_seconds())
+
+
+def test_time_readings_match_brute_force(spark):
+    texts = []
+    for y in ("0000", "0001", "1900", "2000", "2023", "2024", "9999"):
+        for mo in ("0", "1", "02", "2", "4", "12", "13"):
+            for d in ("0", "1", "28", "29", "30", "31", "32"):
+                texts.append(f"{d}/{mo}/{y} 1:02:03")
+    for h in ("0", "00", "1", "11", "12", "13", "23", "24", "99"):
+        for marker in ("", " AM", " PM", " am", " pM", " XM"):
+            for ms in ("00:00", "59:59", "60:00", "00:60", "5:7"):
+                texts.append(f"29/02/2024 {h}:{ms}{marker}")
+    # made up for the test: texts with stray spaces, wrong separators and markers inside
+    texts += ["1/1/2024  1:02:03", "1/1/2024 1:02:03 AM PM", "1/1/2024 1 AM:02:03", "1-1-2024 1:02:03",
+              "1/1/24 1:02:03", "111/1/2024 1:02:03", "1/1/2024 1:02:03\n", "1/1/2024 1:02", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = df.select("t", F.unix_seconds(parse_flow_time(F.col("t"), "auto")).alias("a"),
+                    F.unix_seconds(parse_flow_time(F.col("t"), "fold12")).alias("f")).collect()
+    for r in got:
+        assert (r.a, r.f) == (_brute_force(r.t, "auto"), _brute_force(r.t, "fold12")), r.t
