@@ -26,9 +26,12 @@ _TIME = r"(\d{1,2}):(\d{1,2}):(\d{1,2})"
 _ANY_CLOCK = rf"^{_DATE} {_TIME}( [AaPp][Mm])?\z"
 _NO_MARKER = rf"^{_DATE} {_TIME}\z"
 
-# Each text is matched against one pattern and split once; the calendar
-# arithmetic below is plain integer math, so the whole reading stays inside
-# generated code (several times faster than extracting each field by regex).
+# Each text is checked against one pattern; its fields are then cut out with
+# plain substring functions and the date is read by one built-in call, and
+# every range check works by NULL propagation.  Every field is referenced only
+# once or twice, so the expression stays small: Spark pushes ``minute IS NOT
+# NULL`` filters down to the scan, where the whole expression is evaluated
+# again without sharing common parts.
 
 
 def strip_meridiem(c: Column) -> Column:
@@ -36,51 +39,41 @@ def strip_meridiem(c: Column) -> Column:
     return F.regexp_replace(c, " (AM|PM)", "")
 
 
-def _fields(text: Column) -> list[Column]:
-    """Day, month, year, hour, minute, second and the marker (or NULL) of
-    text already known to have the expected shape."""
-    parts = F.split(text, "[/ :]")
-    return [F.get(parts, i).try_cast("int") for i in range(6)] + [F.upper(F.get(parts, 6))]
+def _seconds(shape_ok: Column, date_text: Column, clock_text: Column, hour24) -> Column:
+    """Epoch seconds of a ``d/M/yyyy`` date and an ``h:m:s`` clock, or NULL.
 
-
-def _div(a: Column, b: int) -> Column:
-    return F.floor(a / F.lit(b))
-
-
-def _days_since_epoch(year: Column, month: Column, day: Column) -> tuple[Column, Column]:
-    """(days from 1970-01-01, whether the date exists) on the proleptic
-    Gregorian calendar, for years 1 to 9999."""
-    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
-    month_days = (F.when(month == 2, F.when(leap, 29).otherwise(28))
-                  .when(month.isin(4, 6, 9, 11), 30).otherwise(31))
-    valid = (year >= 1) & (month >= 1) & (month <= 12) & (day >= 1) & (day <= month_days)
-    # count years from March, so the leap day ends the counted year
-    y = year - F.when(month <= 2, 1).otherwise(0)
-    era = _div(y, 400)
-    year_of_era = y - era * 400
-    day_of_year = _div(153 * (month + F.when(month > 2, -3).otherwise(9)) + 2, 5) + day - 1
-    day_of_era = year_of_era * 365 + _div(year_of_era, 4) - _div(year_of_era, 100) + day_of_year
-    return era * 146097 + day_of_era - 719468, valid
+    ``hour24`` maps the parsed hour (a Column) to the hour of the day, NULL
+    when out of range.
+    """
+    # the shape allows exactly four year digits; year 0000 does not exist
+    date = F.when(F.substring_index(date_text, "/", -1) != "0000", F.try_to_date(date_text, "d/M/yyyy"))
+    h = F.substring_index(clock_text, ":", 1).try_cast("int")
+    m = F.substring_index(F.substring_index(clock_text, ":", 2), ":", -1).try_cast("int")
+    s = F.substring_index(clock_text, ":", -1).try_cast("int")
+    secs = (F.unix_date(date).cast("long") * 86400 + hour24(h) * 3600
+            + F.when(m <= 59, m) * 60 + F.when(s <= 59, s))
+    return F.when(shape_ok, secs)
 
 
-def _seconds(shape_ok: Column, day, month, year, hour24, hour_ok, minute, second) -> Column:
-    days, date_ok = _days_since_epoch(year, month, day)
-    ok = shape_ok & date_ok & hour_ok & (minute <= 59) & (second <= 59)
-    return F.when(ok, days.cast("long") * 86400 + hour24 * 3600 + minute * 60 + second)
+def _auto_seconds(c: Column) -> Column:
+    marker = F.when(F.upper(F.substring(c, -1, 1)) == "M", F.upper(F.substring(c, -2, 2)))
 
+    def hour24(h: Column) -> Column:
+        return (F.when(marker.isNull(), F.when(h <= 23, h))
+                .when((h >= 1) & (h <= 12), h % 12 + F.when(marker == "PM", 12).otherwise(0)))
 
-def _auto_seconds(c: Column) -> Column:
-    day, month, year, h, m, s, marker = _fields(c)
-    has_marker = marker.isNotNull()
-    hour24 = F.when(has_marker, h % 12 + F.when(marker == "PM", 12).otherwise(0)).otherwise(h)
-    hour_ok = F.when(has_marker, (h >= 1) & (h <= 12)).otherwise(h <= 23)
-    return _seconds(c.rlike(_ANY_CLOCK), day, month, year, hour24, hour_ok, m, s)
+    clock = F.substring_index(F.substring_index(c, " ", 2), " ", -1)
+    return _seconds(c.rlike(_ANY_CLOCK), F.substring_index(c, " ", 1), clock, hour24)
 
 
 def _fold12_seconds(c: Column) -> Column:
     folded = strip_meridiem(c)
-    day, month, year, h, m, s, _ = _fields(folded)
-    return _seconds(folded.rlike(_NO_MARKER), day, month, year, h % 12, (h >= 1) & (h <= 12), m, s)
+
+    def hour24(h: Column) -> Column:
+        return F.when((h >= 1) & (h <= 12), h % 12)
+
+    return _seconds(folded.rlike(_NO_MARKER), F.substring_index(folded, " ", 1),
+                    F.substring_index(folded, " ", -1), hour24)
 
 
 def parse_flow_time(c: Column, clock: str = "auto") -> Column:
