@@ -45,6 +45,8 @@ CELL_ROWS = 1024
 BLOCK_ROWS = 2048
 MAX_PIVOTS = 4096
 PAIRS_PER_CHUNK = 1_000_000
+PAIRS_PER_TASK = 50_000_000
+MAX_TASKS = 50_000
 
 
 def _stack(values) -> np.ndarray:
@@ -126,7 +128,17 @@ def _merge_topk(pairs: DataFrame, k: int) -> DataFrame:
     return pairs.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= k)
 
 
-def _broadcast_join(q: DataFrame, t: DataFrame, k: int, schema: T.StructType) -> DataFrame:
+def _task_count(spark, pairs: int) -> int:
+    """Tasks for ``pairs`` distance evaluations: at least one per core, and
+    about ``PAIRS_PER_TASK`` pairs each.  The rows are small but the work per
+    row is large, so the partitioning that size-based coalescing would pick
+    (one task for a few megabytes) would leave most cores idle."""
+    cores = spark.sparkContext.defaultParallelism
+    return int(min(MAX_TASKS, max(cores, math.ceil(pairs / PAIRS_PER_TASK))))
+
+
+def _broadcast_join(q: DataFrame, t: DataFrame, k: int, n_train: int, schema: T.StructType) -> DataFrame:
+    q = q.repartition(_task_count(q.sparkSession, q.count() * n_train), "_qid")
     rows = t.orderBy("_tid").collect()
     sc = q.sparkSession.sparkContext
     shipped = sc.broadcast((
@@ -258,8 +270,10 @@ def _cell_topk(q_cells: DataFrame, cells: DataFrame, counts: np.ndarray, k: int,
         return _frame(schema, *res)
 
     keys = ["_pid", "_qb", "_tb"]
-    return (qs.select(*keys, "_qid", "_vec").groupBy(*keys)
-            .cogroup(ts.select(*keys, "_tid", "_label", "_vec").groupBy(*keys))
+    pairs = sum(q_counts.get(i, 0) * int(counts[i]) for i in range(n_cells))
+    n_tasks = _task_count(q_cells.sparkSession, pairs)
+    return (qs.select(*keys, "_qid", "_vec").repartition(n_tasks, *keys).groupBy(*keys)
+            .cogroup(ts.select(*keys, "_tid", "_label", "_vec").repartition(n_tasks, *keys).groupBy(*keys))
             .applyInPandas(kernel, schema))
 
 
@@ -288,7 +302,7 @@ def knn_join(queries: DataFrame, train: DataFrame, k: int, *, query_id: str, tra
     if n_train == 0:
         pairs = q.sparkSession.createDataFrame([], schema)
     elif strategy == "broadcast" or (strategy == "auto" and n_train <= BROADCAST_ROWS):
-        pairs = _broadcast_join(q, t, k, schema)
+        pairs = _broadcast_join(q, t, k, n_train, schema)
     elif strategy in ("voronoi", "auto"):
         pairs = _voronoi_join(q, t, k, n_train, schema, seed)
     elif strategy == "approx":
