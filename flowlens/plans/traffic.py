@@ -98,3 +98,38 @@ def top_attacked_destinations(spark: SparkSession, data_dir: str, top: int = 10)
     best = per_dst.orderBy(F.col("n_flows").desc(), F.col("dst_ip")).limit(top)
     w = Window.orderBy(F.col("n_flows").desc(), F.col("dst_ip"))
     return best.select(F.row_number().over(w).cast("int").alias("rank"), "dst_ip", "n_flows", "n_minutes", "n_sources")
+
+
+def source_fanout_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source and minute: flows, distinct destinations, distinct destination
+    ports and attack flows, to spot scanning or spreading hosts.
+
+    The two distinct counts are de-duplicated on (source, minute, value) before
+    the final count, so a source sending a large share of all flows is spread
+    over many tasks.
+    """
+    p = project_flows(flows(spark, data_dir)).where(F.col("src_ip").isNotNull() & F.col("minute").isNotNull())
+    return p.groupBy("src_ip", "minute").agg(
+        F.count(F.lit(1)).alias("n_flows"),
+        F.count_distinct("dst_ip").alias("n_destinations"),
+        F.count_distinct("dst_port").alias("n_dst_ports"),
+        F.count_if(F.col("label") == ATTACK_LABEL).cast("long").alias("n_attack_flows"))
+
+
+def pair_minute_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every active minute of each directed host pair with the previous active
+    minute and the silent gap before it (NULL for the pair's first minute).
+
+    Steady services show gaps of one minute; bursty traffic shows long gaps.
+    The window runs over distinct (source, destination, minute) rows, whose
+    number per pair is bounded by the capture's length in minutes.
+    """
+    p = project_flows(flows(spark, data_dir)).where(
+        F.col("src_ip").isNotNull() & F.col("dst_ip").isNotNull() & F.col("minute").isNotNull())
+    minutes = p.groupBy("src_ip", "dst_ip", "minute").agg(F.count(F.lit(1)).alias("n_flows"))
+    w = Window.partitionBy("src_ip", "dst_ip").orderBy("minute")
+    previous = F.lag("minute").over(w)
+    return minutes.select(
+        "src_ip", "dst_ip", "minute", previous.alias("previous_minute"),
+        ((F.unix_seconds("minute") - F.unix_seconds(previous)) / 60).cast("long").alias("gap_minutes"),
+        "n_flows")

@@ -43,3 +43,17 @@ SELECT grid.minute, grid.side, CAST(coalesce(n, 0) AS BIGINT) AS n_flows, CAST(c
        CAST(coalesce(b, 0) AS BIGINT) AS bwd_pkts
 FROM grid LEFT JOIN c USING (minute, side)
 """
+
+SOURCE_FANOUT_MINUTES_SQL = f"""
+SELECT src_ip, minute, count(*) AS n_flows, count(DISTINCT dst_ip) AS n_destinations,
+       count(DISTINCT dst_port) AS n_dst_ports, CAST(count_if(label = 'ddos') AS BIGINT) AS n_attack_flows
+FROM ({projected('auto')}) WHERE src_ip IS NOT NULL AND minute IS NOT NULL GROUP BY src_ip, minute
+"""
+
+PAIR_MINUTE_GAPS_SQL = f"""
+WITH m AS (SELECT src_ip, dst_ip, minute, count(*) AS n_flows FROM ({projected('auto')})
+           WHERE src_ip IS NOT NULL AND dst_ip IS NOT NULL AND minute IS NOT NULL GROUP BY ALL)
+SELECT src_ip, dst_ip, minute, lag(minute) OVER w AS previous_minute,
+       CAST((epoch(minute) - epoch(lag(minute) OVER w)) / 60 AS BIGINT) AS gap_minutes, n_flows
+FROM m WINDOW w AS (PARTITION BY src_ip, dst_ip ORDER BY minute)
+"""

@@ -10,6 +10,8 @@ CASES = [
     ("attack_episodes", traffic.attack_episodes, traffic_sql.ATTACK_EPISODES_SQL),
     ("top_attacked_destinations", traffic.top_attacked_destinations, traffic_sql.TOP_ATTACKED_DESTINATIONS_SQL),
     ("minute_traffic_series", traffic.minute_traffic_series, traffic_sql.MINUTE_TRAFFIC_SERIES_SQL),
+    ("source_fanout_minutes", traffic.source_fanout_minutes, traffic_sql.SOURCE_FANOUT_MINUTES_SQL),
+    ("pair_minute_gaps", traffic.pair_minute_gaps, traffic_sql.PAIR_MINUTE_GAPS_SQL),
     ("ingest_flow_csv", ingest.ingest_flow_csv, ingest_sql.INGEST_FLOW_CSV_SQL),
     ("redelivered_files", ingest.redelivered_files, ingest_sql.REDELIVERED_FILES_SQL),
     ("detect_ddos", detection.detect_ddos, summaries_sql.DETECT_DDOS_SQL),
@@ -27,3 +29,29 @@ def con(sf001):
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, sf001, con, name, job, sql):
     assert_same(job(spark, sf001), con, sql)
+
+
+def test_fanout_and_gaps_on_hand_made_flows(spark, scratch_dir):
+    import datetime as dt
+    import os
+
+    from flowlens.schema import FLOW_COLUMNS, FLOW_SCHEMA
+
+    def flow(src, dst, port, t, label):
+        values = dict.fromkeys(FLOW_COLUMNS)
+        values.update(src_ip=src, dst_ip=dst, dst_port=port, timestamp=f"13/01/2024 {t}", label=label,
+                      tot_fwd_pkts=1, tot_bwd_pkts=1)
+        return tuple(values[c] for c in FLOW_COLUMNS)
+
+    rows = ([flow("S", f"D{i % 3}", 80 + i % 2, "01:00:10 AM", "ddos") for i in range(30)]
+            + [flow("S", None, None, "01:00:20 AM", "Benign"), flow("S", "D0", 80, "01:01:00 AM", None),
+               flow("S", "D0", 80, "01:05:59 AM", "ddos"), flow("S", "D0", 80, "bad time", "ddos"),
+               flow(None, "D0", 80, "01:00:00 AM", "ddos")])
+    spark.createDataFrame(rows, FLOW_SCHEMA).write.parquet(os.path.join(scratch_dir, "flow_records.parquet"))
+    m = lambda minute: dt.datetime(2024, 1, 13, 1, minute)
+    fanout = {tuple(r) for r in traffic.source_fanout_minutes(spark, scratch_dir).collect()}
+    assert fanout == {("S", m(0), 31, 3, 2, 30), ("S", m(1), 1, 1, 1, 0), ("S", m(5), 1, 1, 1, 1)}
+    gaps = {tuple(r) for r in traffic.pair_minute_gaps(spark, scratch_dir).collect()}
+    assert gaps == {("S", "D0", m(0), None, None, 10), ("S", "D0", m(1), m(0), 1, 1),
+                    ("S", "D0", m(5), m(1), 4, 1), ("S", "D1", m(0), None, None, 10),
+                    ("S", "D2", m(0), None, None, 10)}
