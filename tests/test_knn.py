@@ -92,3 +92,21 @@ def test_self_match_and_too_few_rows(spark):
     assert scored.where(F.col("prediction") == F.col("label")).count() == 9
     with pytest.raises(ValueError):
         predictions(df, k=10, score_train=True)
+
+
+def test_approximate_vote_rarely_disagrees_with_exact(spark, monkeypatch):
+    import os
+
+    from flowlens.plans.models import _split
+    from tests.conftest import data_root
+    # small cells, so the nearest-cells search really leaves cells out
+    monkeypatch.setattr(knn_mod, "CELL_ROWS", 32)
+    split = _split(spark, os.path.join(data_root(), "sf0.1"))
+    exact = {r.row_id: (r.label, r.prediction) for r in predictions(split, 10, strategy="voronoi").collect()}
+    approx = {r.row_id: (r.label, r.prediction) for r in predictions(split, 10, strategy="approx").collect()}
+    assert exact.keys() == approx.keys() and len(exact) > 300
+    agree = sum(exact[i][1] == approx[i][1] for i in exact) / len(exact)
+    acc_exact = sum(lab == p for lab, p in exact.values()) / len(exact)
+    acc_approx = sum(lab == p for lab, p in approx.values()) / len(approx)
+    assert agree >= 0.95
+    assert abs(acc_exact - acc_approx) <= 0.02
