@@ -158,6 +158,17 @@ def _broadcast_join(q: DataFrame, t: DataFrame, k: int, n_train: int, schema: T.
     return q.mapInPandas(run, schema)
 
 
+PIVOT_CELLS_PER_CHUNK = 4_000_000
+
+
+def _row_chunks(batches, rows: int):
+    """Arrow batches re-cut into pandas frames of at most ``rows`` rows, so a
+    rows-by-pivots distance matrix stays a few tens of megabytes."""
+    for b in batches:
+        for s in range(0, len(b), rows):
+            yield b.iloc[s:s + rows].reset_index(drop=True)
+
+
 def _pivot_distances(vecs: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.sqrt(_sq_dist(vecs, pivots))
 
@@ -177,15 +188,14 @@ def _voronoi_join(q: DataFrame, t: DataFrame, k: int, n_train: int, schema: T.St
     pivots = np.array(uniq, dtype=np.float64)
     sc = spark.sparkContext
     piv_b = sc.broadcast(pivots)
+    chunk_rows = max(1, PIVOT_CELLS_PER_CHUNK // len(pivots))
 
     assign_schema = T.StructType(t.schema.fields + [T.StructField("_pid", T.IntegerType()),
                                                      T.StructField("_pd", T.DoubleType())])
 
     def assign(batches):
         pv = piv_b.value
-        for b in batches:
-            if len(b) == 0:
-                continue
+        for b in _row_chunks(batches, chunk_rows):
             d = _pivot_distances(_stack(b["_vec"]), pv)
             pid = d.argmin(axis=1)
             b = b.copy()
@@ -201,9 +211,7 @@ def _voronoi_join(q: DataFrame, t: DataFrame, k: int, n_train: int, schema: T.St
 
     def first_cells(batches):
         pv = piv_b.value
-        for b in batches:
-            if len(b) == 0:
-                continue
+        for b in _row_chunks(batches, chunk_rows):
             d = _pivot_distances(_stack(b["_vec"]), pv)
             order = np.argsort(d, axis=1, kind="stable")
             cum = np.cumsum(counts[order], axis=1)
@@ -221,9 +229,7 @@ def _voronoi_join(q: DataFrame, t: DataFrame, k: int, n_train: int, schema: T.St
 
     def other_cells(batches):
         pv = piv_b.value
-        for b in batches:
-            if len(b) == 0:
-                continue
+        for b in _row_chunks(batches, chunk_rows):
             d = _pivot_distances(_stack(b["_vec"]), pv)
             order = np.argsort(d, axis=1, kind="stable")
             cum = np.cumsum(counts[order], axis=1)

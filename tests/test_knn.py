@@ -57,6 +57,8 @@ def clustered():
 def test_exact_strategies_match_brute_force(spark, clustered, strategy, monkeypatch):
     monkeypatch.setattr(knn_mod, "CELL_ROWS", 64)
     monkeypatch.setattr(knn_mod, "BLOCK_ROWS", 40)
+    # cut every batch into frames of a few rows
+    monkeypatch.setattr(knn_mod, "PIVOT_CELLS_PER_CHUNK", 100)
     q, t = clustered
     qdf, tdf = frames(spark, q, t)
     assert run(qdf, tdf, 10, strategy) == brute(q, t, 10)
