@@ -133,3 +133,22 @@ def pair_minute_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         "src_ip", "dst_ip", "minute", previous.alias("previous_minute"),
         ((F.unix_seconds("minute") - F.unix_seconds(previous)) / 60).cast("long").alias("gap_minutes"),
         "n_flows")
+
+
+def attack_share_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per destination and UTC hour of day (0-23): labelled flows, attack
+    flows, their share, and the attack share of forward packets, to set alert
+    thresholds by time of day."""
+    p = project_flows(flows(spark, data_dir)).where(
+        F.col("dst_ip").isNotNull() & F.col("minute").isNotNull() & F.col("label").isNotNull())
+    hour = F.pmod(F.floor(F.unix_seconds("minute") / 3600), F.lit(24)).cast("int")
+    attack = F.col("label") == ATTACK_LABEL
+    counts = p.groupBy("dst_ip", hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("n_flows"),
+        F.count_if(attack).cast("long").alias("n_attack_flows"),
+        F.sum("tot_fwd_pkts").alias("fwd_pkts"),
+        F.sum(F.when(attack, F.col("tot_fwd_pkts"))).alias("attack_fwd_pkts"))
+    return counts.select(
+        "dst_ip", "hour", "n_flows", "n_attack_flows",
+        (F.col("n_attack_flows") / F.col("n_flows")).alias("attack_share"),
+        F.try_divide(F.coalesce("attack_fwd_pkts", F.lit(0)), "fwd_pkts").alias("attack_pkt_share"))

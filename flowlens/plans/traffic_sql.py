@@ -57,3 +57,16 @@ SELECT src_ip, dst_ip, minute, lag(minute) OVER w AS previous_minute,
        CAST((epoch(minute) - epoch(lag(minute) OVER w)) / 60 AS BIGINT) AS gap_minutes, n_flows
 FROM m WINDOW w AS (PARTITION BY src_ip, dst_ip ORDER BY minute)
 """
+
+ATTACK_SHARE_BY_HOUR_SQL = f"""
+WITH p AS (SELECT * FROM ({projected('auto')})
+           WHERE dst_ip IS NOT NULL AND minute IS NOT NULL AND label IS NOT NULL),
+c AS (SELECT dst_ip, CAST(hour(minute) AS INT) AS hour, count(*) AS n_flows,
+             CAST(count_if(label = 'ddos') AS BIGINT) AS n_attack_flows, sum(tot_fwd_pkts) AS fwd_pkts,
+             sum(CASE WHEN label = 'ddos' THEN tot_fwd_pkts END) AS attack_fwd_pkts
+      FROM p GROUP BY ALL)
+SELECT dst_ip, hour, n_flows, n_attack_flows, n_attack_flows / n_flows AS attack_share,
+       CASE WHEN fwd_pkts IS NULL OR fwd_pkts = 0 THEN NULL
+            ELSE coalesce(attack_fwd_pkts, 0) / fwd_pkts END AS attack_pkt_share
+FROM c
+"""

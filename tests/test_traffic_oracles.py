@@ -12,6 +12,7 @@ CASES = [
     ("minute_traffic_series", traffic.minute_traffic_series, traffic_sql.MINUTE_TRAFFIC_SERIES_SQL),
     ("source_fanout_minutes", traffic.source_fanout_minutes, traffic_sql.SOURCE_FANOUT_MINUTES_SQL),
     ("pair_minute_gaps", traffic.pair_minute_gaps, traffic_sql.PAIR_MINUTE_GAPS_SQL),
+    ("attack_share_by_hour", traffic.attack_share_by_hour, traffic_sql.ATTACK_SHARE_BY_HOUR_SQL),
     ("ingest_flow_csv", ingest.ingest_flow_csv, ingest_sql.INGEST_FLOW_CSV_SQL),
     ("redelivered_files", ingest.redelivered_files, ingest_sql.REDELIVERED_FILES_SQL),
     ("detect_ddos", detection.detect_ddos, summaries_sql.DETECT_DDOS_SQL),
@@ -55,3 +56,21 @@ def test_fanout_and_gaps_on_hand_made_flows(spark, scratch_dir):
     assert gaps == {("S", "D0", m(0), None, None, 10), ("S", "D0", m(1), m(0), 1, 1),
                     ("S", "D0", m(5), m(1), 4, 1), ("S", "D1", m(0), None, None, 10),
                     ("S", "D2", m(0), None, None, 10)}
+
+
+def test_attack_share_by_hour_on_hand_made_flows(spark, scratch_dir):
+    import os
+
+    from flowlens.schema import FLOW_COLUMNS, FLOW_SCHEMA
+
+    def flow(dst, t, label, fwd):
+        values = dict.fromkeys(FLOW_COLUMNS)
+        values.update(src_ip="S", dst_ip=dst, timestamp=f"13/01/2024 {t}", label=label, tot_fwd_pkts=fwd)
+        return tuple(values[c] for c in FLOW_COLUMNS)
+
+    rows = [flow("D", "01:15:00 PM", "ddos", 6), flow("D", "01:59:59 PM", "Benign", 2),
+            flow("D", "01:30:00 PM", None, 100), flow("D", "12:10:00 AM", "ddos", 0),
+            flow("E", "01:00:00 AM", "Benign", 0), flow(None, "01:00:00 PM", "ddos", 1)]
+    spark.createDataFrame(rows, FLOW_SCHEMA).write.parquet(os.path.join(scratch_dir, "flow_records.parquet"))
+    got = {tuple(r) for r in traffic.attack_share_by_hour(spark, scratch_dir).collect()}
+    assert got == {("D", 13, 2, 1, 0.5, 0.75), ("D", 0, 1, 1, 1.0, None), ("E", 1, 1, 0, 0.0, None)}
