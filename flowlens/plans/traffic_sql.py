@@ -46,7 +46,7 @@ FROM grid LEFT JOIN c USING (minute, side)
 
 SOURCE_FANOUT_MINUTES_SQL = f"""
 SELECT src_ip, minute, count(*) AS n_flows, count(DISTINCT dst_ip) AS n_destinations,
-       count(DISTINCT dst_port) AS n_dst_ports, CAST(count_if(label = 'ddos') AS BIGINT) AS n_attack_flows
+       count(DISTINCT dst_port) AS n_dst_ports, count(*) FILTER (WHERE label = 'ddos') AS n_attack_flows
 FROM ({projected('auto')}) WHERE src_ip IS NOT NULL AND minute IS NOT NULL GROUP BY src_ip, minute
 """
 
@@ -62,7 +62,7 @@ ATTACK_SHARE_BY_HOUR_SQL = f"""
 WITH p AS (SELECT * FROM ({projected('auto')})
            WHERE dst_ip IS NOT NULL AND minute IS NOT NULL AND label IS NOT NULL),
 c AS (SELECT dst_ip, CAST(hour(minute) AS INT) AS hour, count(*) AS n_flows,
-             CAST(count_if(label = 'ddos') AS BIGINT) AS n_attack_flows, sum(tot_fwd_pkts) AS fwd_pkts,
+             count(*) FILTER (WHERE label = 'ddos') AS n_attack_flows, sum(tot_fwd_pkts) AS fwd_pkts,
              sum(CASE WHEN label = 'ddos' THEN tot_fwd_pkts END) AS attack_fwd_pkts
       FROM p GROUP BY ALL)
 SELECT dst_ip, hour, n_flows, n_attack_flows, n_attack_flows / n_flows AS attack_share,
