@@ -43,7 +43,7 @@ RANK_SCALE = 1e9
 BROADCAST_ROWS = 20_000
 CELL_ROWS = 1024
 BLOCK_ROWS = 2048
-MAX_PIVOTS = 4096
+MAX_PIVOTS = 16384
 PAIRS_PER_CHUNK = 1_000_000
 PAIRS_PER_TASK = 50_000_000
 MAX_TASKS = 50_000
@@ -169,6 +169,25 @@ def _row_chunks(batches, rows: int):
             yield b.iloc[s:s + rows].reset_index(drop=True)
 
 
+def _nearest_cells(d: np.ndarray, counts: np.ndarray, k: int) -> list[list[int]]:
+    """Per row of pivot distances ``d``: the nearest cells, nearest first,
+    that together hold at least ``k`` training rows (all cells if fewer).
+
+    Usually the nearest cell alone is enough, found with one ``argmin``; only
+    the other rows pay for a full sort of their pivots.
+    """
+    first = d.argmin(axis=1)
+    out = [[int(c)] for c in first]
+    rest = np.nonzero(counts[first] < k)[0]
+    if len(rest):
+        order = np.argsort(d[rest], axis=1, kind="stable")
+        cum = np.cumsum(counts[order], axis=1)
+        need = np.where(cum[:, -1] >= k, (cum >= k).argmax(axis=1) + 1, d.shape[1])
+        for j, i in enumerate(rest):
+            out[i] = order[j, :need[j]].tolist()
+    return out
+
+
 def _pivot_distances(vecs: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.sqrt(_sq_dist(vecs, pivots))
 
@@ -213,11 +232,7 @@ def _voronoi_join(q: DataFrame, t: DataFrame, k: int, n_train: int, schema: T.St
         pv = piv_b.value
         for b in _row_chunks(batches, chunk_rows):
             d = _pivot_distances(_stack(b["_vec"]), pv)
-            order = np.argsort(d, axis=1, kind="stable")
-            cum = np.cumsum(counts[order], axis=1)
-            need = np.where(cum[:, -1] >= k, (cum >= k).argmax(axis=1) + 1, len(pv))
-            yield pd.DataFrame({"_qid": b["_qid"], "_vec": b["_vec"],
-                                "_pids": [order[i, :need[i]].tolist() for i in range(len(b))]})
+            yield pd.DataFrame({"_qid": b["_qid"], "_vec": b["_vec"], "_pids": _nearest_cells(d, counts, k)})
 
     cand_schema = T.StructType([q.schema["_qid"], q.schema["_vec"],
                                 T.StructField("_pids", T.ArrayType(T.IntegerType()))])
@@ -231,16 +246,12 @@ def _voronoi_join(q: DataFrame, t: DataFrame, k: int, n_train: int, schema: T.St
         pv = piv_b.value
         for b in _row_chunks(batches, chunk_rows):
             d = _pivot_distances(_stack(b["_vec"]), pv)
-            order = np.argsort(d, axis=1, kind="stable")
-            cum = np.cumsum(counts[order], axis=1)
-            need = np.where(cum[:, -1] >= k, (cum >= k).argmax(axis=1) + 1, len(pv))
             lower = np.maximum(d - radius[None, :] * (1 + 1e-12) - 1e-12, 0.0)
             tau2 = b["_tau2"].to_numpy(dtype=np.float64)[:, None]
             near = (lower * lower <= tau2 * (1 + 1e-9) + 1e-6) & (counts[None, :] > 0)
-            pids = []
-            for i in range(len(b)):
-                visited = set(order[i, :need[i]].tolist())
-                pids.append([int(p) for p in np.nonzero(near[i])[0] if p not in visited])
+            for i, visited in enumerate(_nearest_cells(d, counts, k)):
+                near[i, visited] = False
+            pids = [np.nonzero(row)[0].tolist() for row in near]
             yield pd.DataFrame({"_qid": b["_qid"], "_vec": b["_vec"], "_pids": pids})
 
     with_tau = q.join(tau, "_qid")
@@ -257,15 +268,15 @@ def _cell_topk(q_cells: DataFrame, cells: DataFrame, counts: np.ndarray, k: int,
     t_blocks = [max(1, math.ceil(int(c) / BLOCK_ROWS)) for c in counts]
     q_blocks = [max(1, math.ceil(q_counts.get(i, 0) / BLOCK_ROWS)) for i in range(n_cells)]
 
-    def lookup(values):
-        return F.element_at(F.array(*[F.lit(int(v)) for v in values]), F.col("_pid") + 1)
-
-    qs = (exploded
-          .withColumn("_qb", F.pmod(F.xxhash64("_qid"), lookup(q_blocks)).cast("int"))
-          .withColumn("_tb", F.explode(F.sequence(F.lit(0), lookup(t_blocks) - 1))))
-    ts = (cells
-          .withColumn("_tb", F.pmod(F.xxhash64("_tid"), lookup(t_blocks)).cast("int"))
-          .withColumn("_qb", F.explode(F.sequence(F.lit(0), lookup(q_blocks) - 1))))
+    # one row per cell (at most MAX_PIVOTS), so broadcasting it is bounded
+    blocks = F.broadcast(q_cells.sparkSession.createDataFrame(
+        [(i, q_blocks[i], t_blocks[i]) for i in range(n_cells)], "_pid int, _nqb int, _ntb int"))
+    qs = (exploded.join(blocks, "_pid")
+          .withColumn("_qb", F.pmod(F.xxhash64("_qid"), F.col("_nqb")).cast("int"))
+          .withColumn("_tb", F.explode(F.sequence(F.lit(0), F.col("_ntb") - 1))))
+    ts = (cells.join(blocks, "_pid")
+          .withColumn("_tb", F.pmod(F.xxhash64("_tid"), F.col("_ntb")).cast("int"))
+          .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.col("_nqb") - 1))))
 
     def kernel(qdf: pd.DataFrame, tdf: pd.DataFrame) -> pd.DataFrame:
         if len(qdf) == 0 or len(tdf) == 0:

@@ -112,3 +112,12 @@ def test_approximate_vote_rarely_disagrees_with_exact(spark, monkeypatch):
     acc_approx = sum(lab == p for lab, p in approx.values()) / len(approx)
     assert agree >= 0.95
     assert abs(acc_exact - acc_approx) <= 0.02
+
+
+def test_cells_smaller_than_k_match_brute_force(spark, clustered, monkeypatch):
+    # about four training rows per cell, so every query needs several cells
+    monkeypatch.setattr(knn_mod, "CELL_ROWS", 4)
+    monkeypatch.setattr(knn_mod, "BLOCK_ROWS", 40)
+    q, t = clustered
+    qdf, tdf = frames(spark, q, t)
+    assert run(qdf, tdf, 10, "voronoi") == brute(q, t, 10)
