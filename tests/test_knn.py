@@ -121,3 +121,16 @@ def test_cells_smaller_than_k_match_brute_force(spark, clustered, monkeypatch):
     q, t = clustered
     qdf, tdf = frames(spark, q, t)
     assert run(qdf, tdf, 10, "voronoi") == brute(q, t, 10)
+
+
+def test_sweep_and_folds_agree_with_the_classifier(spark, sf001):
+    from flowlens.operators.evaluation import accuracy
+    from flowlens.plans import models
+    from flowlens.plans.common import balanced_summaries
+    sweep = {r.k: (r.n, r.n_correct) for r in models.knn_k_sweep(spark, sf001).collect()}
+    single = accuracy(models.knn_classify(spark, sf001)).collect()[0]
+    assert sorted(sweep) == list(range(1, 21))
+    assert sweep[10] == (single.n, single.n_correct)
+    folds = models.knn_cross_validation(spark, sf001).collect()
+    assert sorted(r.fold for r in folds) == [0, 1, 2, 3, 4]
+    assert sum(r.n for r in folds) == balanced_summaries(spark, sf001).count()
