@@ -33,11 +33,12 @@ from flowlens.functions.numbers import size_ratio
 from flowlens.functions.time import parse_flow_time
 from flowlens.operators.classifier import fit_and_score
 from flowlens.operators.rollup import rollup_measures
-from flowlens.schema import MEASURES, MODEL_FEATURES
+from flowlens.schema import ATTACK_LABEL, MEASURES, MODEL_FEATURES
 from flowlens.sources.csv_lines import classify_lines
 from flowlens.sources.flows import parse_flow_lines
 
 LATENESS = "10 minutes"
+ALERT_SOURCES = 5
 
 
 def landing_flows(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
@@ -116,3 +117,34 @@ def start_minute_scoring(spark: SparkSession, landing_dir: str, training: DataFr
     writer = (groups.writeStream.outputMode("append").foreachBatch(score)
               .option("checkpointLocation", checkpoint))
     return (writer.trigger(**trigger) if trigger else writer).start()
+
+
+def start_attack_alerts(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint: str,
+                        min_sources: int = ALERT_SOURCES, lateness: str = LATENESS,
+                        trigger: dict | None = None, per_file_watermark: bool = True) -> StreamingQuery:
+    """Alert on destination minutes attacked from at least ``min_sources``
+    distinct sources, as each minute closes.
+
+    State is kept per (minute, destination, source), so a flooded destination
+    is spread over many state keys instead of one growing set.  A minute's
+    keys all leave the state in the micro-batch in which the watermark passes
+    its end, so each batch counts the distinct sources of the minutes it
+    closes exactly.  Alerts of batch ``b`` go to ``output_dir/batch=<b>``,
+    replaced if the batch is retried.
+    """
+    _per_file_watermark(spark, per_file_watermark)
+    rows = landing_flows(spark, landing_dir).withWatermark("event_time", lateness)
+    attack = rows.where((F.col("label") == ATTACK_LABEL) & F.col("dst_ip").isNotNull()
+                        & F.col("src_ip").isNotNull() & F.col("event_time").isNotNull())
+    per_source = (attack.groupBy(F.window("event_time", "1 minute").alias("w"), "dst_ip", "src_ip")
+                  .agg(F.count(F.lit(1)).alias("n_flows")))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        alerts = (batch.groupBy("dst_ip", F.col("w.start").alias("minute"))
+                  .agg(F.count(F.lit(1)).alias("n_sources"), F.sum("n_flows").alias("n_flows"))
+                  .where(F.col("n_sources") >= min_sources))
+        alerts.write.mode("overwrite").parquet(os.path.join(output_dir, f"batch={batch_id}"))
+
+    writer = (per_source.writeStream.outputMode("append").foreachBatch(publish)
+              .option("checkpointLocation", checkpoint))
+    return (writer.trigger(**trigger) if trigger else writer).start()
