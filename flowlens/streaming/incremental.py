@@ -3,19 +3,20 @@
 Every measure is kept as a mergeable partial state (sums and counts), so a
 batch's groups merge into the stored table by key: a key seen before gets
 updated measures, a new key is inserted, and late flows still update old
-minutes.  Each batch writes a new snapshot of the state and then records its
-id in a log; a restart resumes after the last recorded batch, and re-running
-a recorded batch is refused, so nothing is counted twice.
+minutes.  Each batch writes new versions of the days it touches, then a
+manifest naming the version of every day, and then records its id in a log;
+a restart resumes after the last recorded batch, and re-running a recorded
+batch is refused, so nothing is counted twice.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.functions.time import minute_bucket, parse_flow_time
+from flowlens.functions.time import minute_bucket, parse_flow_time, utc_day
 from flowlens.functions.numbers import size_ratio
 from flowlens.operators.rollup import finish_partial, merge_partial_columns, partial_columns
 from flowlens.schema import MEASURES, ROLLUP_KEYS
@@ -44,13 +45,28 @@ def merged_rollup(lines: DataFrame) -> DataFrame:
     return finish_partial(merged, ROLLUP_KEYS)
 
 
+def _day() -> Column:
+    """The storage day of a state row; flows whose time could not be read share one."""
+    return F.coalesce(utc_day(F.col("minute")).cast("string"), F.lit("unknown"))
+
+
 class IncrementalMinuteRollup:
-    """The stored rollup in ``table_dir``, maintained one arrival batch at a time."""
+    """The stored rollup in ``table_dir``, maintained one arrival batch at a time.
+
+    The partial state is stored by UTC day, one version per day: a batch
+    rewrites only the days its flows fall on (old rows of those days merged
+    with the batch's groups) into ``state/v=<batch>/day=<day>``, and a small
+    manifest (one row per day) names the version that holds each day.  Per-batch
+    cost grows with the days a batch touches, not with the stored table.  The
+    files already merged are kept append-only, one folder per batch.
+    """
 
     def __init__(self, spark: SparkSession, table_dir: str):
         self.spark = spark
         self.table_dir = table_dir
         self.log_dir = os.path.join(table_dir, "_batches")
+        self.state_dir = os.path.join(table_dir, "state")
+        self.files_dir = os.path.join(table_dir, "files")
 
     def _fs(self):
         jvm = self.spark.sparkContext._jvm
@@ -69,17 +85,33 @@ class IncrementalMinuteRollup:
         jvm, fs = self._fs()
         fs.create(jvm.org.apache.hadoop.fs.Path(self.log_dir, str(batch_id)), True).close()
 
+    def _manifest(self, batch_id: int) -> dict[str, int]:
+        """Day (``yyyy-MM-dd``) to the batch whose folder holds that day's state."""
+        rows = self.spark.read.parquet(os.path.join(self.table_dir, f"manifest={batch_id:012d}")).collect()
+        return {r.day: r.version for r in rows}
+
+    def _read_days(self, manifest: dict[str, int], days) -> DataFrame:
+        template = self.spark.read.parquet(os.path.join(self.table_dir, "template"))
+        paths = [os.path.join(self.state_dir, f"v={manifest[d]:012d}", f"day={d}") for d in sorted(days)]
+        if not paths:
+            return template
+        stored = self.spark.read.option("basePath", self.state_dir).parquet(*paths)
+        return template.unionByName(stored.select(*template.columns))
+
     def state(self) -> DataFrame | None:
         done = self.processed()
         if not done:
             return None
-        return self.spark.read.parquet(os.path.join(self.table_dir, f"state={done[-1]:012d}"))
+        manifest = self._manifest(done[-1])
+        return self._read_days(manifest, manifest)
 
     def seen_files(self) -> DataFrame | None:
         done = self.processed()
         if not done:
             return None
-        return self.spark.read.parquet(os.path.join(self.table_dir, f"files={done[-1]:012d}"))
+        # folders of a batch that failed before it was recorded are ignored
+        return (self.spark.read.parquet(self.files_dir)
+                .where(F.col("v") <= F.lit(done[-1])).select("file_name"))
 
     def merge_batch(self, batch_id: int, lines: DataFrame) -> None:
         """Merge one batch of delivered lines (all with one arrival time)."""
@@ -89,14 +121,25 @@ class IncrementalMinuteRollup:
         seen = self.seen_files()
         fresh = lines if seen is None else lines.join(seen, "file_name", "left_anti")
         flows = accepted_flows(first_deliveries(fresh))
-        new_state = projected_batch(flows).groupBy(*ROLLUP_KEYS).agg(*partial_columns())
-        old = self.state()
-        combined = new_state if old is None else old.unionByName(new_state)
-        merged = combined.groupBy(*ROLLUP_KEYS).agg(*merge_partial_columns())
-        merged.write.mode("overwrite").parquet(os.path.join(self.table_dir, f"state={batch_id:012d}"))
-        files = fresh.select("file_name").distinct()
-        files = files if seen is None else seen.unionByName(files).distinct()
-        files.write.mode("overwrite").parquet(os.path.join(self.table_dir, f"files={batch_id:012d}"))
+        new_state = projected_batch(flows).groupBy(*ROLLUP_KEYS).agg(*partial_columns()).withColumn("day", _day())
+        if not done:
+            new_state.where(F.lit(False)).drop("day").write.mode("overwrite").parquet(
+                os.path.join(self.table_dir, "template"))
+        manifest = {} if not done else self._manifest(done[-1])
+        # the days a batch touches: at most one row per calendar day
+        touched = [r.day for r in new_state.select("day").distinct().collect()]
+        old_days = [d for d in touched if d in manifest]
+        combined = new_state.drop("day")
+        if old_days:
+            combined = self._read_days(manifest, old_days).drop("day").unionByName(combined)
+        merged = combined.groupBy(*ROLLUP_KEYS).agg(*merge_partial_columns()).withColumn("day", _day())
+        merged.write.mode("overwrite").partitionBy("day").parquet(
+            os.path.join(self.state_dir, f"v={batch_id:012d}"))
+        manifest.update({d: batch_id for d in touched})
+        self.spark.createDataFrame(sorted(manifest.items()), "day string, version long").coalesce(1).write.mode(
+            "overwrite").parquet(os.path.join(self.table_dir, f"manifest={batch_id:012d}"))
+        fresh.select("file_name").distinct().write.mode("overwrite").parquet(
+            os.path.join(self.files_dir, f"v={batch_id:012d}"))
         self._record(batch_id)
 
     def table(self) -> DataFrame | None:
