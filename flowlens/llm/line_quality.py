@@ -52,7 +52,7 @@ def repeated_words(words: Column) -> Column:
         return _let(F.sort_array(F.transform(twice, lambda w: w["at"])), total)
 
     def total(places: Column) -> Column:
-        step = lambda p, i: F.coalesce(F.least(F.get(places, i + 1) - p, F.lit(REPEAT_WORDS)), F.lit(REPEAT_WORDS))
+        step = lambda p, i: F.coalesce(F.least(F.get(places, i + 1) - p, F.lit(REPEAT_WORDS)), F.lit(REPEAT_WORDS))
         return F.aggregate(F.transform(places, step), F.lit(0), lambda a, b: a + b)
 
     return F.coalesce(_let(windows, covered), F.lit(0)).cast("long")

@@ -49,7 +49,7 @@ def statistics(text: Column) -> Column:
 
     def of(words: Column) -> Column:
         count = F.greatest(F.size(words), F.lit(1)).cast("double")
-        share = lambda pattern: F.regexp_count(text, F.lit(pattern)) / chars
+        share = lambda pattern: F.regexp_count(text, F.lit(pattern)) / chars
         return F.struct(
             F.log1p(F.size(words).cast("double")).alias("log_words"),
             (F.length(text) / count).alias("chars_per_word"),

@@ -6,10 +6,13 @@ operator to the whole table and returns its result as a flat digest.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.llm import contamination, credentials, line_quality, near_duplicates, quality, sharding, toxicity
+from flowlens.llm import contamination, credentials, line_quality, near_duplicates, packing, private_data, quality, repeated_lines, sharding, toxicity
 from flowlens.llm.tables import broadcast_if_small
 from flowlens.sources.tables import read_table
 
@@ -87,3 +90,32 @@ def judge_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures and whether it passes the quality rules."""
     judged = line_quality.judge_documents(read_table(spark, data_dir, "documents"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "removed_words")
+
+
+def find_private_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every piece of personal data in each document: counts of the pattern kinds, and all spans with the learnt ones."""
+    found = private_data.private_spans(read_table(spark, data_dir, "documents"))
+    counts = [_count_kind(F.col("seeds"), kind).alias(f"n_{kind}") for kind in private_data.KINDS]
+    every = private_data.in_order(F.concat("seeds", "learnt"))
+    return found.select("doc_id", *counts, F.sha2(span_text(F.col("seeds")), 256).alias("base_sha256"),
+                        span_text(every).alias("spans"), F.size("learnt").cast("long").alias("n_learnt"))
+
+
+def find_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that each document loses because an earlier one holds their passage, and which documents keep them."""
+    documents = read_table(spark, data_dir, "documents")
+    removed = repeated_lines.removed_lines(repeated_lines.repeated_passages(documents))
+    counted = removed.select("doc_id", F.size("removed").cast("long").alias("removed_lines"), F.sort_array("removed").alias("line_numbers"), "origins")
+    return documents.select("doc_id").join(counted, "doc_id", "left").withColumn("removed_lines", F.coalesce("removed_lines", F.lit(0)))
+
+
+def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in the packed sequences, with a checksum of its tokens."""
+    return packed(read_table(spark, data_dir, "documents"), tokenizer_dir)
+
+
+def packed(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pieces of documents packed by the byte-pair ranks in a folder, by default the one in ``TOKENIZER_DIR``."""
+    ranks = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken").read_bytes()
+    pieces = packing.pack_documents(documents, ranks)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
