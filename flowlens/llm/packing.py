@@ -28,7 +28,7 @@ END_ID = 1
 SHARD_BYTES = 16_000_000
 #: A seed is searched by this many of its words: the rarest that other documents of the shard hold.
 QUERY_WORDS = 32
-#: Document frequencies are counted in this many slots of the word hash.
+#: Words are told apart by this many slots of their hash, which bounds the table of document frequencies.
 SLOTS = 1 << 20
 #: Neighbours sorted at once.
 FIRST = 32
@@ -74,7 +74,7 @@ def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def word_statistics(documents: DataFrame, text: str = "text") -> tuple[np.ndarray, float]:
     """Each slot's inverse document frequency and the mean words of a document, over all documents."""
     counted = (documents.select(F.col(text).alias("text")).mapInPandas(_count_words, "slot long, documents long")
-               .groupBy("slot").agg(F.sum("documents").alias("documents")).toPandas())
+               .groupBy("slot").agg(F.sum("documents").alias("documents")).toArrow().to_pandas())
     totals = dict(zip(counted["slot"], counted["documents"]))
     held = np.zeros(SLOTS)
     counted = counted[counted["slot"] >= 0]
@@ -89,15 +89,14 @@ class Index:
     def __init__(self, texts: list[bytes], rarity: np.ndarray, mean_words: float):
         hashes, owners = _word_table(texts, powers(CHUNK_BYTES + 2))
         self.size = len(texts)
-        terms, numbers = np.unique(hashes, return_inverse=True)
-        pairs, times = np.unique(numbers * self.size + owners, return_counts=True)
-        term, self.text = pairs // self.size, pairs % self.size
+        pairs, times = np.unique(_slots(hashes) * self.size + owners, return_counts=True)
+        term, self.text = np.divmod(pairs, self.size)
         length = np.bincount(owners, minlength=self.size) / max(mean_words, 1)
         norm = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * length)
-        rarity = rarity[_slots(terms)]
         self.weight = rarity[term] * times * (SATURATION + 1) / (times + norm[self.text])
-        self.begin = np.searchsorted(term, np.arange(len(terms) + 1))
-        shared = np.flatnonzero(np.diff(self.begin)[term] > 1)
+        holders = np.bincount(term, minlength=SLOTS)
+        self.begin = np.concatenate([[0], np.cumsum(holders)])
+        shared = np.flatnonzero(holders[term] > 1)
         order = shared[np.lexsort((-rarity[term[shared]], self.text[shared]))]
         self.term, self.first = term[order], np.searchsorted(self.text[order], np.arange(self.size + 1))
 

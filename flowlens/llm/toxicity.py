@@ -131,7 +131,7 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic")
     rows = labelled.select(F.col(text).alias("text"), F.col(toxic).cast("int").alias("toxic")).where("toxic in (0, 1)")
     part = F.pmod(F.xxhash64("text"), F.lit(4))
     counted = (rows.where(part > 0).mapInPandas(_count, "gram long, ordinary long, toxic long")
-               .groupBy("gram").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")).toPandas())
+               .groupBy("gram").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")).toArrow().to_pandas())
     counts = np.zeros((2, SYMBOLS ** ORDER), np.int64)
     counts[:, counted["gram"].to_numpy(np.int64)] = counted[["ordinary", "toxic"]].to_numpy(np.int64).T
     ratios = log_ratios(*counts)

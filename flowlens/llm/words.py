@@ -44,13 +44,14 @@ class Words:
         sums = _running(self.bytes.astype(np.uint64), table)
         self.hashes = _spread((sums[self.ends] - sums[self.starts]) * table[1][self.starts])
         self.first = np.searchsorted(self.starts, np.cumsum([0, *[len(t) + 1 for t in texts]]))
-        self._sums, self._table = _running(self.hashes, table), table
+        self._table = table
 
     def windows(self, width: int) -> np.ndarray:
         """A hash for each run of ``width`` words, by its first word, across texts too."""
         if len(self.hashes) < width:
             return np.zeros(0, np.uint64)
-        runs = self._sums[width:] - self._sums[:-width]
+        sums = _running(self.hashes, self._table)
+        runs = sums[width:] - sums[:-width]
         return _spread(runs * self._table[1][:len(runs)] + np.uint64(width))
 
     def text(self, first: int, width: int) -> bytes:
