@@ -65,7 +65,8 @@ def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for chunk in chunks([(t or "").encode() for t in batch["text"]]):
             hashes, owners = _word_table(chunk, table)
-            counts += np.bincount(np.unique(owners * SLOTS + _slots(hashes)) % SLOTS, minlength=SLOTS)
+            held = np.sort(owners * SLOTS + _slots(hashes))
+            counts += np.bincount(held[np.diff(held, prepend=-1) != 0] % SLOTS, minlength=SLOTS)
             documents, words = documents + len(chunk), words + len(hashes)
     seen = np.flatnonzero(counts)
     yield pd.DataFrame({"slot": np.concatenate([[-2, -1], seen]), "documents": np.concatenate([[words, documents], counts[seen]])})
