@@ -29,7 +29,7 @@ def _state(links: DataFrame) -> tuple:
 
 
 def components(links: DataFrame) -> DataFrame:
-    """``(node, root)`` for every node of the links ``(a, b)``; root is the smallest node.
+    """``(node, root)`` for every node of the links ``(a, b)`` but the roots; a root is its component's smallest node.
 
     Nodes are of any ordered type. Links may repeat, point either way or join a
     node to itself; a node with no link to another one is not returned. Links

@@ -25,7 +25,7 @@ from flowlens.llm.words import CHUNK_BYTES, Words, chunks, powers
 WINDOW = 2048
 END_ID = 1
 #: Text bytes indexed together.
-SHARD_BYTES = 16_000_000
+SHARD_BYTES = 8_000_000
 #: A seed is searched by this many of its words: the rarest that other documents of the shard hold.
 QUERY_WORDS = 32
 #: Words are told apart by this many slots of their hash, which bounds the table of document frequencies.
