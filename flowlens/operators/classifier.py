@@ -7,6 +7,8 @@ counts reach the driver.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,14 +66,28 @@ def holdout_predictions(balanced: DataFrame, k: int = 10, seed: int = 42,
     return predictions(split_rows(balanced, features, seed), k, features)
 
 
-def fit_and_score(train: DataFrame, scored: DataFrame, k: int = 10, features: list[str] = MODEL_FEATURES,
-                  train_id: str = "row_id", query_id: str = "row_id") -> DataFrame:
-    """Fit a standardised classifier on all of ``train`` and vote for every row
-    of ``scored`` (whose features must be finite).  Returns (query_id, prediction)."""
+def fit_scorer(train: DataFrame, k: int = 10, features: list[str] = MODEL_FEATURES,
+               train_id: str = "row_id") -> Callable[[DataFrame, str], DataFrame]:
+    """Fit a standardised classifier on all of ``train``, once.
+
+    The result takes rows with finite features and the name of their identifier
+    and returns ``(identifier, prediction)``; it may be called for many batches.
+    """
     train = cut_lineage(train)
     require_finite(train, features)
     require_rows(train, k)
     params = standard_params(train, features)
-    nb = knn_join(apply_params(scored, features, params), apply_params(train, features, params), k,
-                  query_id=query_id, train_id=train_id)
-    return knn_vote(nb, query_id)
+    scaled = cut_lineage(apply_params(train, features, params))
+
+    def score(rows: DataFrame, query_id: str) -> DataFrame:
+        near = knn_join(apply_params(rows, features, params), scaled, k, query_id=query_id, train_id=train_id)
+        return knn_vote(near, query_id)
+
+    return score
+
+
+def fit_and_score(train: DataFrame, scored: DataFrame, k: int = 10, features: list[str] = MODEL_FEATURES,
+                  train_id: str = "row_id", query_id: str = "row_id") -> DataFrame:
+    """Fit on all of ``train`` and vote for every row of ``scored`` (whose
+    features must be finite).  Returns (query_id, prediction)."""
+    return fit_scorer(train, k, features, train_id)(scored, query_id)

@@ -14,7 +14,6 @@ from flowlens.operators.projection import labelled, project_flows as project
 from flowlens.operators.rollup import rollup_flows as rollup
 from flowlens.operators.sampling import class_counts
 from flowlens.plans.common import flow_rollup, flows
-from flowlens.runtime import checkpoint_dir
 from flowlens.schema import ATTACK_LABEL, FLOW_COLUMNS, MEASURES, ROLLUP_KEYS
 
 
@@ -142,16 +141,11 @@ def flow_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_minute_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the rollup as a day-partitioned table and return what was written.
 
-    The table goes to ``<checkpoint dir>/tables/minute_rollup`` when the
-    cluster names a shared checkpoint folder; otherwise the rollup is returned
-    without being written.
+    The table is ``minute_rollup`` in the folder that the cluster names in
+    ``spark.sql.warehouse.dir``, where later sessions find it.
     """
-    base = checkpoint_dir(spark)
-    r = rollup_flows(spark, data_dir)
-    if not base:
-        return r
-    path = os.path.join(base, "tables", "minute_rollup")
-    return save_minute_rollup(r, path)
+    path = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "minute_rollup")
+    return save_minute_rollup(rollup_flows(spark, data_dir), path)
 
 
 def save_minute_rollup(rollup_rows: DataFrame, path: str) -> DataFrame:
@@ -167,5 +161,5 @@ def save_minute_rollup(rollup_rows: DataFrame, path: str) -> DataFrame:
     spark = rollup_rows.sparkSession
     (rollup_rows.withColumn("day", utc_day(F.col("minute")))
      .repartitionByRange("day", "minute", "src_ip", "dst_ip")
-     .write.mode("overwrite").partitionBy("day").parquet(path))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("day").parquet(path))
     return spark.read.parquet(path).select(*ROLLUP_KEYS, *MEASURES)

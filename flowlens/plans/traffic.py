@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from flowlens.operators.projection import project_flows
 from flowlens.plans.common import flows
+from flowlens.runtime import reuse
 from flowlens.schema import ATTACK_LABEL
 
 EPISODE_GAP_SECONDS = 5 * 60
@@ -32,12 +33,13 @@ def victim_minute_sources(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("src_ip").alias("n_sources"), F.sum("n").alias("n_flows"))
 
 
-def approx_victim_sources(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_victim_sources(spark: SparkSession, data_dir: str, log_buckets: int = 12) -> DataFrame:
     """Estimated distinct attacking sources per destination and minute
-    (HyperLogLog++, relative standard deviation ``rsd``); flow counts exact."""
+    (HyperLogLog sketches, which stay small for few sources; the standard error
+    is about 1.04 / sqrt(2 ** log_buckets)); flow counts exact."""
     a = attack_flows(spark, data_dir)
     return a.groupBy("dst_ip", "minute").agg(
-        F.approx_count_distinct("src_ip", rsd).cast("long").alias("n_sources_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("src_ip", log_buckets)).cast("long").alias("n_sources_est"),
         F.count(F.lit(1)).alias("n_flows"))
 
 
@@ -73,9 +75,9 @@ def minute_traffic_series(spark: SparkSession, data_dir: str) -> DataFrame:
     zeros included, two rows per minute."""
     p = project_flows(flows(spark, data_dir)).where(F.col("label").isNotNull() & F.col("minute").isNotNull())
     side = F.when(F.col("label") == ATTACK_LABEL, "attack").otherwise("other")
-    counts = p.groupBy("minute", side.alias("side")).agg(
+    counts = reuse(p.groupBy("minute", side.alias("side")).agg(
         F.count(F.lit(1)).alias("n_flows"), F.sum("tot_fwd_pkts").alias("fwd_pkts"),
-        F.sum("tot_bwd_pkts").alias("bwd_pkts"))
+        F.sum("tot_bwd_pkts").alias("bwd_pkts")))
     span = counts.agg(F.min(F.unix_seconds("minute")).alias("lo"), F.max(F.unix_seconds("minute")).alias("hi")).collect()[0]
     if span["lo"] is None:
         return spark.createDataFrame([], "minute timestamp, side string, n_flows bigint, fwd_pkts bigint, bwd_pkts bigint")

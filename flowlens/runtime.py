@@ -6,6 +6,7 @@ from types import ModuleType
 
 from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
@@ -42,6 +43,17 @@ def reuse(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def broadcast_within(df: DataFrame, max_bytes: int = 32_000_000) -> DataFrame:
+    """Mark a small table for broadcast after measuring its rows and texts.
+
+    A larger one comes back unmarked: the join then shuffles, with the same result.
+    """
+    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in df.dtypes if kind == "string"]
+    width = F.lit(32 + 16 * len(df.columns))
+    size = df.agg(F.sum(sum(texts, width).cast("long"))).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df
+
+
 def ship_by_value(module: ModuleType) -> None:
     """Pickle a module's functions by value when they run in Python workers,
     so executors need not have this package installed."""

@@ -14,8 +14,8 @@ accepted flow with a readable time advances it.
 Since Spark 3.4 a stateful operator filters late rows with the watermark of
 the previous micro-batch (so that chained stateful operators agree), which
 lags the lateness rule by one file.  These jobs hold a single stateful
-operator, so with ``per_file_watermark=True`` (the default) they switch the
-session to the single-operator behaviour
+operator, so with ``per_file_watermark=True`` (the default) they run in a
+session of their own with the single-operator behaviour
 (``spark.sql.streaming.statefulOperator.allowMultiple=false``): each file is
 then judged against the latest time of all files before it, exactly as the
 batch replay in ``flowlens.streaming.replay`` defines.
@@ -31,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flowlens.functions.numbers import size_ratio
 from flowlens.functions.time import parse_flow_time
-from flowlens.operators.classifier import fit_and_score
+from flowlens.operators.classifier import fit_scorer
 from flowlens.operators.rollup import rollup_measures
 from flowlens.schema import ATTACK_LABEL, MEASURES, MODEL_FEATURES
 from flowlens.sources.csv_lines import classify_lines
@@ -39,11 +39,18 @@ from flowlens.sources.flows import parse_flow_lines
 
 LATENESS = "10 minutes"
 ALERT_SOURCES = 5
+MAX_FILE_AGE = "3650d"
 
 
-def landing_flows(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """Streaming accepted flows of a landing folder, with event time."""
+def landing_flows(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1,
+                  max_file_age: str = MAX_FILE_AGE) -> DataFrame:
+    """Streaming accepted flows of a landing folder, with event time.
+
+    A file name counts once for as long as ``max_file_age``, whatever folder it
+    lands in again; keep that as long as the flows themselves.
+    """
     raw = (spark.readStream.format("text").option("maxFilesPerTrigger", files_per_trigger)
+           .option("fileNameOnly", True).option("maxFileAge", max_file_age)
            .load(landing_dir)
            .select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line")))
     ok = classify_lines(raw).where(F.col("status") == "accepted")
@@ -51,9 +58,12 @@ def landing_flows(spark: SparkSession, landing_dir: str, files_per_trigger: int
     return flows.withColumn("event_time", parse_flow_time(F.col("timestamp"), "auto"))
 
 
-def _per_file_watermark(spark: SparkSession, enabled: bool) -> None:
-    if enabled:
-        spark.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
+def _own_session(spark: SparkSession, per_file_watermark: bool) -> SparkSession:
+    """A session for one job, so that its settings reach no other query."""
+    own = spark.newSession()
+    if per_file_watermark:
+        own.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
+    return own
 
 
 def _windowed(flows: DataFrame, keys: list[str], lateness: str) -> DataFrame:
@@ -68,7 +78,7 @@ def start_minute_rollup(spark: SparkSession, landing_dir: str, output_dir: str,
                         lateness: str = LATENESS, trigger: dict | None = None,
                         per_file_watermark: bool = True) -> StreamingQuery:
     """Append closed (source, destination, minute, label) groups to a Parquet table."""
-    _per_file_watermark(spark, per_file_watermark)
+    spark = _own_session(spark, per_file_watermark)
     agg = _windowed(landing_flows(spark, landing_dir), ["src_ip", "dst_ip", "label"], lateness)
     writer = (agg.where(F.col("label").isNotNull()).writeStream.outputMode("append").format("parquet")
               .option("path", output_dir).option("checkpointLocation", checkpoint))
@@ -97,8 +107,8 @@ def start_minute_scoring(spark: SparkSession, landing_dir: str, training: DataFr
     fitted once; each micro-batch of closed groups is voted on and written to
     ``output_dir/batch=<id>``, replaced if the batch is retried.
     """
-    _per_file_watermark(spark, per_file_watermark)
-    train = training.select("row_id", "label", *MODEL_FEATURES).cache()
+    spark = _own_session(spark, per_file_watermark)
+    vote = fit_scorer(training.select("row_id", "label", *MODEL_FEATURES), k)
     groups = _windowed(landing_flows(spark, landing_dir), ["src_ip", "dst_ip"], lateness)
 
     def score(batch: DataFrame, batch_id: int) -> None:
@@ -109,7 +119,7 @@ def start_minute_scoring(spark: SparkSession, landing_dir: str, training: DataFr
         for c in MODEL_FEATURES:
             ok = ok & F.col(c).isNotNull()
         if keyed.limit(1).count():
-            pred = fit_and_score(train, keyed.where(ok), k, query_id="group_id")
+            pred = vote(keyed.where(ok), "group_id")
             out = keyed.join(pred, "group_id", "left").select("src_ip", "dst_ip", "minute", "prediction")
             out.write.mode("overwrite").parquet(os.path.join(output_dir, f"batch={batch_id}"))
         keyed.unpersist()
@@ -132,7 +142,7 @@ def start_attack_alerts(spark: SparkSession, landing_dir: str, output_dir: str,
     closes exactly.  Alerts of batch ``b`` go to ``output_dir/batch=<b>``,
     replaced if the batch is retried.
     """
-    _per_file_watermark(spark, per_file_watermark)
+    spark = _own_session(spark, per_file_watermark)
     rows = landing_flows(spark, landing_dir).withWatermark("event_time", lateness)
     attack = rows.where((F.col("label") == ATTACK_LABEL) & F.col("dst_ip").isNotNull()
                         & F.col("src_ip").isNotNull() & F.col("event_time").isNotNull())

@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from flowlens import cli
@@ -61,6 +62,29 @@ def test_ingest_is_idempotent(spark, scratch_dir):
     assert statuses == ["blank", "field_count", "field_count", "header"]
 
 
+def test_ingest_redoes_a_batch_that_stopped_between_its_tables(spark, scratch_dir, monkeypatch):
+    lines = line_rows(spark)
+    flows, quarantine = os.path.join(scratch_dir, "flows"), os.path.join(scratch_dir, "quarantine")
+    write = DataFrameWriter.parquet
+
+    def stop(self, path, *args, **kwargs):
+        if path.startswith(quarantine):
+            raise RuntimeError("stopped for the test")
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", stop)
+    with pytest.raises(RuntimeError):
+        ingest(spark, lines, flows, quarantine)
+    monkeypatch.setattr(DataFrameWriter, "parquet", write)
+    assert ingest(spark, lines, flows, quarantine) == {"accepted": 3, "quarantined": 4}
+    assert (spark.read.parquet(flows).count(), spark.read.parquet(quarantine).count()) == (3, 4)
+
+
+def test_first_deliveries_leave_lines_in_place(spark):
+    plan = csv_lines.first_deliveries(line_rows(spark))._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_upserts_in_several_runs_equal_one_merge(spark, scratch_dir):
     d = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     rows = read_table(spark, d, "pair_minutes")

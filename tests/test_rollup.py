@@ -92,3 +92,16 @@ def test_saved_rollup_round_trips_and_reruns_overwrite(spark, scratch_dir):
     assert sorted(tuple(x) for x in save_minute_rollup(r, path).collect()) == want
     assert sorted(tuple(x) for x in save_minute_rollup(r, path).collect()) == want
     assert sorted(f for f in os.listdir(path) if not f.startswith(".")) == ["_SUCCESS", "day=2024-01-13"]
+
+
+def test_written_rollup_is_replaced_in_dynamic_mode(spark, sf0001, sf001):
+    from flowlens.plans.flows import rollup_flows, write_minute_rollup
+    write_minute_rollup(spark, sf001)
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        written = write_minute_rollup(spark, sf0001).count()
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    assert written == rollup_flows(spark, sf0001).count()
+    folder = spark.conf.get("spark.sql.warehouse.dir")
+    assert spark.newSession().read.parquet(f"{folder}/minute_rollup").count() == written
