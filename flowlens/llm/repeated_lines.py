@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowlens.llm.tables import broadcast_if_small, stored
+from flowlens.llm.tables import broadcast_if_small, running_total, stored
 
 #: A shared passage of fewer words stays in every document.
 MIN_WORDS = 50
@@ -56,15 +56,14 @@ def _double(ranks: DataFrame, lines: int) -> DataFrame:
     """Suffixes ranked by twice as many lines, without those that no longer share them.
 
     ``(first, place)`` is a suffix's place in the array: its first line, and how
-    many suffixes with that line sort before its like.
+    many of the suffixes still in the race sort before its like.
     """
     further = Window.partitionBy("key").orderBy("at").rangeBetween(lines, lines)
     pairs = stored(ranks.withColumn("next", F.first(F.struct("first", "place")).over(further)).where("next is not null"))
-    like = pairs.groupBy("first", "place", "next").agg(F.count("*").alias("alike"))
-    before = Window.partitionBy("first", "place").orderBy("next").rowsBetween(Window.unboundedPreceding, -1)
-    shifts = like.withColumn("shift", F.coalesce(F.sum("alike").over(before), F.lit(0))).where("alike > 1")
-    joined = pairs.join(shifts, ["first", "place", "next"])
-    return joined.select("key", "at", "first", (F.col("place") + F.col("shift")).alias("place"))
+    prefix = ["first", "place", "next"]
+    like = stored(pairs.groupBy(*prefix).agg(F.count("*").alias("alike")).where("alike > 1"))
+    joined = pairs.join(running_total(like, prefix, "alike", "before"), prefix)
+    return joined.select("key", "at", "first", F.col("before").alias("place"))
 
 
 def _later_copies(ranks: DataFrame, passages: DataFrame, lines: int) -> DataFrame:
@@ -125,7 +124,7 @@ def drop_repeated_passages(documents: DataFrame, key: str = "doc_id", text: str
     A document that loses all its words is left out; one that had none stays.
     """
     removed = removed_lines(repeated_passages(documents, key, text, min_words), key).select(F.col(key).alias("_key"), "removed")
-    removed = broadcast_if_small(stored(removed), 200_000)
+    removed = broadcast_if_small(stored(removed), "1 + size(removed)")
     rows = documents.select(F.struct("*").alias("document")).join(removed, F.col(f"document.{key}") == F.col("_key"), "left")
     lines = F.split(F.col(f"document.{text}"), "\n")
     kept = F.array_join(F.filter(lines, lambda line, i: ~F.array_contains("removed", i)), "\n")

@@ -8,16 +8,14 @@ only takes keys into itself, about an equal part of every other one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.llm.tables import stored
+from flowlens.llm.tables import running_total, stored
 
 #: A key makes about ln(shards) jumps; more than this many do not occur.
 JUMPS = 128
 UNITS = 1 << 52
-#: Rows of a shard that one task numbers.
-ROWS_TOGETHER = 250_000
 
 
 def jump_shard(key: Column, shards: int) -> Column:
@@ -33,21 +31,15 @@ def jump_shard(key: Column, shards: int) -> Column:
     return F.aggregate(jumps, F.struct(zero.alias("shard"), zero.alias("next")), step, lambda state: state["shard"].cast("int"))
 
 
-def number_rows(rows: DataFrame, group: str, key: str, rows_together: int = ROWS_TOGETHER) -> DataFrame:
-    """Add ``slot``, a gapless number from 0 within each group.
+def number_rows(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
+    """Add ``slot``, a gapless number from 0 within each group, in the given order.
 
-    A group is numbered in parts, chosen by the key's hash, and the parts are
-    then shifted by the sizes of those before them, so no task sorts a whole
-    group. The rows are read twice and should be stored.
+    All rows are numbered by ranges and each group then starts anew, so no task
+    sorts a whole group. The rows are read twice and should be stored.
     """
-    parts = max(1, rows.count() // rows_together)
-    rows = rows.withColumn("_part", F.pmod(F.xxhash64(key), F.lit(parts)))
-    before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    shifts = (rows.groupBy(group, "_part").count()
-              .select(group, "_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_shift")))
-    place = F.row_number().over(Window.partitionBy(group, "_part").orderBy(key)) - 1
-    return (rows.withColumn("_place", place).join(shifts, [group, "_part"])
-            .withColumn("slot", (F.col("_place") + F.col("_shift")).cast("long")).drop("_part", "_place", "_shift"))
+    placed = running_total(rows.withColumn("_one", F.lit(1)), [group, *order], "_one", "_place")
+    starts = placed.groupBy(group).agg(F.min("_place").alias("_start"))
+    return placed.join(starts, group).withColumn("slot", (F.col("_place") - F.col("_start")).cast("long")).drop("_one", "_place", "_start")
 
 
 def assign_shards(documents: DataFrame, shards: int, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -61,6 +53,6 @@ def assign_shards(documents: DataFrame, shards: int, key: str = "doc_id", text:
     content = F.coalesce(F.col(text), F.lit("")).cast("binary")
     rows = documents.select(
         F.col(key).alias("key"), (F.octet_length(content) + 8).cast("long").alias("size"), F.crc32(content).alias("text_crc32"),
-        jump_shard(F.col(key), shards).alias("shard"), jump_shard(F.col(key), shards + 1).alias("grown_shard"))
-    numbered = number_rows(stored(rows), "shard", "key")
+        jump_shard(F.col(key), shards).alias("shard"), jump_shard(F.col(key), shards + 1).alias("grown_shard"), F.monotonically_increasing_id().alias("row"))
+    numbered = number_rows(stored(rows), "shard", ["key", "size", "text_crc32", "row"])
     return numbered.select(F.col("key").alias(key), "size", "text_crc32", "shard", "slot", "grown_shard")

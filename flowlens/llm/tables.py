@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlens.runtime import cut_lineage
 
-#: Rows of a few numbers that may be broadcast: about 40 MB in memory.
-BROADCAST_ROWS = 1_000_000
+#: Numbers that may be broadcast: some 40 MB in memory.
+BROADCAST_NUMBERS = 1_000_000
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -16,10 +16,30 @@ def stored(df: DataFrame) -> DataFrame:
     return cut_lineage(df)
 
 
-def broadcast_if_small(narrow: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark a table of a few numeric columns for broadcast after counting it.
+def broadcast_if_small(narrow: DataFrame, numbers: str = "1") -> DataFrame:
+    """Mark a table of numbers for broadcast after measuring it.
 
-    Above ``max_rows`` the table comes back unmarked and the join shuffles;
-    the joined rows are the same.
+    ``numbers`` is an expression for how many a row holds. A larger table comes
+    back unmarked and the join shuffles; the joined rows are the same.
     """
-    return F.broadcast(narrow) if narrow.count() <= max_rows else narrow
+    held = narrow.agg(F.sum(F.expr(numbers))).first()[0] or 0
+    return F.broadcast(narrow) if held <= BROADCAST_NUMBERS else narrow
+
+
+def running_total(rows: DataFrame, order: list[str], amount: str, name: str) -> DataFrame:
+    """Add column ``name``: the sum of ``amount`` over all rows that sort before each one.
+
+    The rows are cut into ranges of their order. Each range is summed alone and
+    then shifted by the sums of those before it, so no task sorts all rows, nor
+    all rows of a frequent value if further columns of ``order`` tell them apart.
+    ``rows`` are read twice and should be stored.
+    """
+    inside = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    ranged = stored(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+                    .withColumn("_inside", F.coalesce(F.sum(amount).over(inside), F.lit(0))))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = (ranged.groupBy("_range").agg(F.sum(amount).alias("_total"))
+              .select("_range", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_before")))
+    # One row per range, so this side is as small as the number of partitions.
+    return (ranged.join(F.broadcast(shifts), "_range").withColumn(name, F.col("_inside") + F.col("_before"))
+            .drop("_range", "_inside", "_before"))
