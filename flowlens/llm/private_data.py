@@ -125,20 +125,20 @@ def private_spans(documents: DataFrame, key: str = "doc_id", text: str = "text")
 
     Both are arrays with ``kind``, ``start`` and ``end`` in code points, end
     exclusive, by kind as in ``KINDS`` and then start. A learnt span overlaps no
-    seed. Null and empty texts have none. Keys must be unique.
+    seed. Null and empty texts have none. Rows that repeat a key keep spans of their own.
     """
     content = F.coalesce(F.col(text), F.lit(""))
-    found = documents.select(F.col(key).alias("key"), F.concat(*[_seeds(content, kind) for kind in KINDS]).alias("seeds"),
+    found = documents.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), F.concat(*[_seeds(content, kind) for kind in KINDS]).alias("seeds"),
                              find_matches(content, INSTANCE).alias("others"))
     apart = F.filter("others", lambda o: ~F.exists("seeds", lambda s: (s["start"] < o["end"]) & (o["start"] < s["end"])))
     rows = stored(found.withColumn("others", apart))
-    added = (rows.select("key", F.explode("others").alias("m")).select("key", "m.start", "m.end", "m.context")
+    added = (rows.select("row", F.explode("others").alias("m")).select("row", "m.start", "m.end", "m.context")
              .join(_score_contexts(rows), "context"))
     order = F.array_position(F.array(*[F.lit(k) for k in KINDS]), F.col("kind"))
-    learnt = added.groupBy("key").agg(F.sort_array(F.collect_list(F.struct(order.alias("order"), "start", "end", "kind"))).alias("learnt"))
+    learnt = added.groupBy("row").agg(F.sort_array(F.collect_list(F.struct(order.alias("order"), "start", "end", "kind"))).alias("learnt"))
     plain = lambda spans: F.transform(spans, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     none = F.array().cast("array<struct<kind:string,start:int,end:int>>")
-    return rows.join(learnt, "key", "left").select(
+    return rows.join(learnt, "row", "left").select(
         F.col("key").alias(key), plain(F.col("seeds")).alias("seeds"), F.coalesce(plain(F.col("learnt")), none).alias("learnt"))
 
 
