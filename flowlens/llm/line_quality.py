@@ -84,18 +84,18 @@ def judge_documents(documents: DataFrame, key: str = "doc_id", text: str = "text
     A document fails the base rules with under 20 words, or if over 30 % of its
     words lie in repeated runs. It is also not kept if more than
     ``1 - min_kept`` of its words are in lines that its host repeats. Documents
-    without a host form one. Only numbers are shuffled, never texts. Keys must
-    be unique for the removed words to be right.
+    without a host form one. Only numbers are shuffled, never texts. Rows that
+    repeat a key are judged one by one.
     """
-    rows = stored(documents.select(F.col(key).alias("key"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
+    rows = stored(documents.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
                                    text_measures(F.col(text)).alias("measures"), _lines(F.col(text)).alias("lines")))
     held = rows.select("host", F.explode(F.array_distinct(F.transform("lines", lambda x: x["line"]))).alias("line"))
     limits = rows.groupBy("host").agg(F.greatest(F.count("*") * F.lit(max_share), F.lit(min_documents - 1)).alias("limit"))
     common = (held.groupBy("host", "line").agg(F.count("*").alias("documents")).where(F.col("documents") >= min_documents)
               .join(limits, "host").where("documents > limit").select("host", "line"))
-    removed = (rows.select("key", "host", F.explode("lines").alias("at")).select("key", "host", "at.*")
-               .join(common, ["host", "line"]).groupBy("key").agg(F.sum("words").alias("removed_words")))
-    judged = rows.select("key", "measures.*").join(removed, "key", "left").withColumn("removed_words", F.coalesce("removed_words", F.lit(0)).cast("long"))
+    removed = (rows.select("row", "host", F.explode("lines").alias("at")).select("row", "host", "at.*")
+               .join(common, ["host", "line"]).groupBy("row").agg(F.sum("words").alias("removed_words")))
+    judged = rows.select("row", "key", "measures.*").join(removed, "row", "left").drop("row").withColumn("removed_words", F.coalesce("removed_words", F.lit(0)).cast("long"))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     depleted = F.col("n_words") - F.col("removed_words") < min_kept * F.col("n_words")
     return (judged.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & ~depleted)
