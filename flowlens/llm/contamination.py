@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from flowlens.llm.words import CHUNK_BYTES, Words, chunks, powers
 
 WINDOW = 13
-#: Benchmark bytes that one scan holds; a larger benchmark is scanned in blocks.
-BLOCK_BYTES = 16_000_000
+#: Benchmark bytes that one scan holds, whose windows take some 200 MB; a larger benchmark is scanned in blocks.
+BLOCK_BYTES = 2_000_000
 
 
 def benchmark_windows(items: list[tuple[str, str]]) -> dict[int, dict[int, dict[bytes, set[str]]]]:
