@@ -117,7 +117,12 @@ def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str =
 
 
 def drop_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 3) -> DataFrame:
-    """The documents with one of each group left: the one with the smallest key."""
+    """The documents with one of each group left: the one with the smallest key.
+
+    Of rows that repeat both key and text one stays. Rows that share a key but
+    not their text stay or go together, so no text is lost.
+    """
     groups = near_duplicate_groups(documents, key, text, shingle_words)
-    kept = groups.where(F.col(key) == F.col("component_id")).select(key).distinct()
-    return documents.join(kept, key, "left_semi")
+    kept = stored(groups.groupBy(key).agg(F.max(F.col(key) == F.col("component_id")).alias("first"), F.count("*").alias("times")).where("first"))
+    once, often = (documents.join(kept.where(times).select(key), key, "left_semi") for times in ("times = 1", "times > 1"))
+    return once if kept.where("times > 1").isEmpty() else once.union(often.dropDuplicates([key, text]))

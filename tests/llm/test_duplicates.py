@@ -44,6 +44,7 @@ def test_one_of_each_group_stays(documents):
     kept = drop_near_duplicates(table)
     assert sorted(r.doc_id for r in kept.collect()) == [0, 3, 4, 5, 7] and kept.columns == table.columns
     assert drop_near_duplicates(table.limit(0)).count() == 0
+    assert sorted(r.doc_id for r in drop_near_duplicates(table.union(table)).collect()) == [0, 3, 4, 5, 7]
 
 
 def _covered(texts, least):
