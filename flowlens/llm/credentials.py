@@ -25,8 +25,9 @@ ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 TOKEN = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-#: A run of base64, in lines of a key file or unbroken, of at least 40 characters.
-ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{40,}(?:\r?\n[A-Za-z0-9+/_-]+)*={0,2}")
+#: A run of base64, in lines of a key file or unbroken, whose first line has at least 40 characters.
+ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{40,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+OPENSSH = b"openssh-key-v1\0"
 HEX_BYTES = re.compile(r"(?<![0-9A-Fa-f])(?:[0-9A-Fa-f]{2}){24,}(?![0-9A-Fa-f])")
 
 
@@ -72,10 +73,9 @@ def is_der_key(data: bytes) -> bool:
 
 def is_openssh_key(data: bytes) -> bool:
     """Whether bytes are an OpenSSH private key: its magic, then fields whose lengths fit."""
-    magic = b"openssh-key-v1\0"
-    if not data.startswith(magic):
+    if not data.startswith(OPENSSH):
         return False
-    at = len(magic)
+    at = len(OPENSSH)
     for _ in range(3):  # cipher, key derivation and its options
         size = int.from_bytes(data[at:at + 4], "big")
         at += 4 + size
@@ -93,6 +93,30 @@ def is_signed_token(token: str) -> bool:
     return isinstance(header, dict) and isinstance(header.get("alg"), str) and isinstance(body, dict)
 
 
+def encoded_keys(run: str) -> Iterator[tuple[str, int, int]]:
+    """``(kind, start, end)`` of the keys in lines of base64.
+
+    A key is one line, or lines of one width of which the last may be shorter.
+    Words on the lines after it do not hide it.
+    """
+    lines = [line.span() for line in re.finditer(r"[^\r\n]+", run)]
+    width = [end - start for start, end in lines]
+    k = 0
+    while k < len(lines):
+        start, last = lines[k][0], k
+        head = _decoded(run[start:start + 20])
+        if head[:1] == b"\x30" or head == OPENSSH:
+            while last + 1 < len(lines) and width[last] == width[k]:
+                last += 1
+            for stop in dict.fromkeys((last, max(last - 1, k), k)):
+                data = _decoded(run[start:lines[stop][1]])
+                if kind := "der_key" if is_der_key(data) else "openssh_key" if is_openssh_key(data) else None:
+                    yield kind, start, lines[stop][1]
+                    k = stop
+                    break
+        k += 1
+
+
 def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` of every secret, by start and then kind as in ``KINDS``; end is exclusive."""
     if not text:
@@ -101,11 +125,7 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     found += [("access", *m.span()) for m in ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
     for run in ENCODED.finditer(text):
-        data = _decoded(run[0])
-        if is_der_key(data):
-            found.append(("der_key", *run.span()))
-        elif is_openssh_key(data):
-            found.append(("openssh_key", *run.span()))
+        found += [(kind, run.start() + a, run.start() + b) for kind, a, b in encoded_keys(run[0])]
     found += [("der_key", *m.span()) for m in HEX_BYTES.finditer(text) if is_der_key(bytes.fromhex(m[0]))]
     found += [("signed_token", *m.span()) for m in TOKEN.finditer(text) if is_signed_token(m[0])]
     return sorted(found, key=lambda f: (f[1], KINDS.index(f[0]), f[2]))

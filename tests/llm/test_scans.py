@@ -34,6 +34,13 @@ def test_secrets_are_confirmed_by_structure():
     text = f"é {key} then {token} and {key[:-8]}AAAA===="
     found = credentials.find_secrets(text)
     assert [(k, text[a:b]) for k, a, b in found] == [("der_key", key), ("signed_token", token)]
+    # No padding, in a key file and on a line of its own before words.
+    bare = base64.b64encode(_der(0x30, _der(2, b"\0") + _der(2, b"\x01" * 40) * 7 + _der(2, b"\x01" * 42))).decode()
+    assert not bare.endswith("=") and len(bare) % 64
+    wrapped = "\n".join(bare[i:i + 64] for i in range(0, len(bare), 64))
+    for form in (bare, wrapped, wrapped.replace("\n", "\r\n")):
+        for text in (f"-----BEGIN KEY-----\n{form}\n-----END KEY-----", f"{form}\nHello there", f"{form}\n\n{form}"):
+            assert {text[a:b] for _, a, b in credentials.find_secrets(text)} == {form}
     assert credentials.find_secrets('Token = "abcdefgh" AKIAABCDEFGHIJKL ' + "0a" * 16) == [("assign", 0, 17), ("access", 19, 35), ("hex", 36, 68)]
     assert all(credentials.find_secrets(t) == [] for t in ODD)
 
@@ -57,6 +64,13 @@ def test_shards_grow_without_moving_others(spark):
     assert all(s == list(range(len(s))) and 600 < len(s) < 830 for s in sizes)
     odd = sharding.assign_shards(spark.createDataFrame([(None, None), (1, ""), (1, "")], "doc_id long, text string"), 1).collect()
     assert sorted(r.slot for r in odd) == [0, 1, 2] and {r.shard for r in odd} == {0}
+    assert sharding.assign_shards(spark.createDataFrame([], "doc_id long, text string"), 3).count() == 0
+
+
+def test_a_frequent_key_is_numbered_in_parts(spark):
+    rows = spark.range(20_000).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("doc_id"), F.lit("same").alias("text"))
+    slots = sharding.assign_shards(rows, 5).groupBy("shard").agg(F.count("*"), F.countDistinct("slot"), F.min("slot"), F.max("slot") + 1).collect()
+    assert len(slots) == 5 and all(r[1] == r[2] == r[4] and r[3] == 0 for r in slots)
 
 
 def test_repeated_words_against_brute_force(documents):
