@@ -70,6 +70,66 @@ def attack_episodes(spark: SparkSession, data_dir: str, gap_seconds: int = EPISO
                     F.coalesce("n_sources", F.lit(0)).cast("long").alias("n_sources")))
 
 
+def _episode_minutes(episodes: DataFrame) -> DataFrame:
+    """``(dst_ip, minute, start)`` for every minute of each episode, quiet ones
+    included; no more rows per destination than the capture has minutes."""
+    minute = F.expr("INTERVAL 1 MINUTE")
+    return episodes.select("dst_ip", "start", F.explode(F.sequence("start", F.col("end") - minute, minute)).alias("minute"))
+
+
+def attack_source_blocklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every attacking source, for blocking: its attack flows, destinations,
+    episodes, first and last attack minute, and the other flows a block would
+    cut off."""
+    p = project_flows(flows(spark, data_dir)).where(F.col("src_ip").isNotNull())
+    attack = F.col("label") == ATTACK_LABEL
+    sources = p.groupBy("src_ip").agg(
+        F.count_if(attack).cast("long").alias("n_attack_flows"),
+        F.count_distinct(F.when(attack, F.col("dst_ip"))).alias("n_destinations"),
+        F.min(F.when(attack, F.col("minute"))).alias("first_seen"),
+        F.max(F.when(attack, F.col("minute"))).alias("last_seen"),
+        F.count(F.lit(1)).alias("n_flows")).where("n_attack_flows > 0")
+    episodes = (p.where(attack).select("src_ip", "dst_ip", "minute").distinct()
+                .join(_episode_minutes(attack_episodes(spark, data_dir)), ["dst_ip", "minute"])
+                .select("src_ip", "dst_ip", "start").distinct()
+                .groupBy("src_ip").agg(F.count(F.lit(1)).alias("n_episodes")))
+    return sources.join(episodes, "src_ip", "left").select(
+        "src_ip", "n_attack_flows", "n_destinations", F.coalesce("n_episodes", F.lit(0)).cast("long").alias("n_episodes"),
+        "first_seen", "last_seen", (F.col("n_flows") - F.col("n_attack_flows")).alias("n_other_flows"))
+
+
+def destination_surges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flows per destination and minute against the mean of the hour before,
+    silent minutes counting as none: floods show without labels or a model.
+
+    The window runs over one row per destination and minute.
+    """
+    p = project_flows(flows(spark, data_dir)).where(F.col("dst_ip").isNotNull() & F.col("minute").isNotNull())
+    per_source = p.groupBy("dst_ip", "minute", "src_ip").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == ATTACK_LABEL).alias("attack"))
+    minutes = per_source.groupBy("dst_ip", "minute").agg(
+        F.sum("n").alias("n_flows"), F.count("src_ip").alias("n_sources"), F.sum("attack").cast("long").alias("n_attack"))
+    hour_before = Window.partitionBy("dst_ip").orderBy(F.unix_seconds("minute")).rangeBetween(-3600, -1)
+    baseline = F.coalesce(F.sum("n_flows").over(hour_before), F.lit(0)) / 60
+    return (minutes.withColumn("baseline", baseline)
+            .select("dst_ip", "minute", "n_flows", "n_sources", "baseline",
+                    (F.col("n_flows") - F.col("baseline")).alias("surge"), "n_attack"))
+
+
+def suspect_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flows without the attack label from a source that attacked the same
+    destination in the same episode: a classifier would learn them as ordinary."""
+    p = project_flows(flows(spark, data_dir)).where(F.col("src_ip").isNotNull())
+    counts = p.groupBy("dst_ip", "minute", "src_ip", "label").agg(F.count(F.lit(1)).alias("n"))
+    inside = (counts.join(_episode_minutes(attack_episodes(spark, data_dir)), ["dst_ip", "minute"])
+              .groupBy("dst_ip", F.col("start").alias("episode_start"), "src_ip", "label").agg(F.sum("n").alias("n")))
+    inside = reuse(inside)
+    attack = F.col("label").eqNullSafe(ATTACK_LABEL)
+    pair = ["dst_ip", "episode_start", "src_ip"]
+    return (inside.where(~attack).join(inside.where(attack).select(*pair, F.col("n").alias("n_attack")), pair)
+            .select(*pair, "label", F.col("n").alias("n_suspect"), "n_attack"))
+
+
 def minute_traffic_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attack and other flows and packets for every minute of the capture,
     zeros included, two rows per minute."""

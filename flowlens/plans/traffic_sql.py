@@ -70,3 +70,39 @@ SELECT dst_ip, hour, n_flows, n_attack_flows, n_attack_flows / n_flows AS attack
             ELSE coalesce(attack_fwd_pkts, 0) / fwd_pkts END AS attack_pkt_share
 FROM c
 """
+
+ATTACK_SOURCE_BLOCKLIST_SQL = f"""
+WITH p AS (SELECT * FROM ({projected('auto')}) WHERE src_ip IS NOT NULL),
+e AS ({ATTACK_EPISODES_SQL}),
+n AS (SELECT src_ip, count(DISTINCT (p.dst_ip, e.start)) AS n_episodes
+      FROM p JOIN e ON p.dst_ip = e.dst_ip AND p.minute >= e.start AND p.minute < e."end"
+      WHERE label = 'ddos' GROUP BY src_ip),
+s AS (SELECT src_ip, count(*) FILTER (WHERE label = 'ddos') AS n_attack_flows,
+             count(DISTINCT dst_ip) FILTER (WHERE label = 'ddos') AS n_destinations,
+             min(minute) FILTER (WHERE label = 'ddos') AS first_seen,
+             max(minute) FILTER (WHERE label = 'ddos') AS last_seen,
+             count(*) FILTER (WHERE label IS DISTINCT FROM 'ddos') AS n_other_flows
+      FROM p GROUP BY src_ip)
+SELECT src_ip, n_attack_flows, n_destinations, coalesce(n_episodes, 0) AS n_episodes, first_seen, last_seen, n_other_flows
+FROM s LEFT JOIN n USING (src_ip) WHERE n_attack_flows > 0
+"""
+
+DESTINATION_SURGES_SQL = f"""
+WITH m AS (SELECT dst_ip, minute, count(*) AS n_flows, count(DISTINCT src_ip) AS n_sources,
+                  count(*) FILTER (WHERE label = 'ddos') AS n_attack
+           FROM ({projected('auto')}) WHERE dst_ip IS NOT NULL AND minute IS NOT NULL GROUP BY ALL),
+b AS (SELECT m.dst_ip, m.minute, coalesce(sum(h.n_flows), 0) / 60 AS baseline
+      FROM m LEFT JOIN m h ON h.dst_ip = m.dst_ip AND h.minute < m.minute AND h.minute >= m.minute - INTERVAL 60 MINUTE
+      GROUP BY ALL)
+SELECT dst_ip, minute, n_flows, n_sources, baseline, n_flows - baseline AS surge, n_attack FROM m JOIN b USING (dst_ip, minute)
+"""
+
+SUSPECT_LABELS_SQL = f"""
+WITH e AS ({ATTACK_EPISODES_SQL}),
+f AS (SELECT p.dst_ip, e.start AS episode_start, p.src_ip, p.label
+      FROM ({projected('auto')}) p JOIN e ON p.dst_ip = e.dst_ip AND p.minute >= e.start AND p.minute < e."end"),
+a AS (SELECT dst_ip, episode_start, src_ip, count(*) AS n_attack FROM f WHERE label = 'ddos' GROUP BY ALL)
+SELECT f.dst_ip, f.episode_start, f.src_ip, f.label, count(*) AS n_suspect, any_value(n_attack) AS n_attack
+FROM f JOIN a ON f.dst_ip = a.dst_ip AND f.episode_start = a.episode_start AND f.src_ip = a.src_ip
+WHERE f.label IS DISTINCT FROM 'ddos' GROUP BY ALL
+"""

@@ -13,6 +13,9 @@ CASES = [
     ("source_fanout_minutes", traffic.source_fanout_minutes, traffic_sql.SOURCE_FANOUT_MINUTES_SQL),
     ("pair_minute_gaps", traffic.pair_minute_gaps, traffic_sql.PAIR_MINUTE_GAPS_SQL),
     ("attack_share_by_hour", traffic.attack_share_by_hour, traffic_sql.ATTACK_SHARE_BY_HOUR_SQL),
+    ("attack_source_blocklist", traffic.attack_source_blocklist, traffic_sql.ATTACK_SOURCE_BLOCKLIST_SQL),
+    ("destination_surges", traffic.destination_surges, traffic_sql.DESTINATION_SURGES_SQL),
+    ("suspect_labels", traffic.suspect_labels, traffic_sql.SUSPECT_LABELS_SQL),
     ("ingest_flow_csv", ingest.ingest_flow_csv, ingest_sql.INGEST_FLOW_CSV_SQL),
     ("redelivered_files", ingest.redelivered_files, ingest_sql.REDELIVERED_FILES_SQL),
     ("detect_ddos", detection.detect_ddos, summaries_sql.DETECT_DDOS_SQL),
