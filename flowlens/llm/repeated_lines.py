@@ -66,20 +66,28 @@ def _double(ranks: DataFrame, lines: int) -> DataFrame:
     return joined.select("key", "at", "first", F.col("before").alias("place"))
 
 
-def _later_copies(ranks: DataFrame, passages: DataFrame, lines: int) -> DataFrame:
-    """Passages of ``lines`` to twice as many lines that an earlier one equals.
-
-    Two such passages are equal if their first and their last ``lines`` lines
-    have the same rank: then their suffixes lie in one interval of the array.
-    """
+def _still_shared(passages: DataFrame, ranks: DataFrame) -> DataFrame:
+    """The passages whose first lines another suffix shares, with their rank as ``head``."""
     head = ranks.select("key", F.col("at").alias("start"), F.struct("first", "place").alias("head"))
+    return stored(passages.join(head, ["key", "start"]))
+
+
+def _with_tail(passages: DataFrame, ranks: DataFrame, lines: int) -> DataFrame:
+    """Passages of ``lines`` to twice as many lines, with the rank of their last ``lines`` lines as ``tail``."""
     tail = ranks.select("key", F.col("at").alias("tail_at"), F.struct("first", "place").alias("tail"))
-    held = (passages.where(F.col("length").between(lines, 2 * lines - 1)).join(head, ["key", "start"])
-            .withColumn("tail_at", F.col("start") + F.col("length") - lines).join(tail, ["key", "tail_at"]))
-    held = stored(held.select("key", "start", "length", "head", "tail"))
+    return (passages.where(F.col("length") < 2 * lines).withColumn("tail_at", F.col("start") + F.col("length") - lines)
+            .join(tail, ["key", "tail_at"]).select("key", "start", "length", "head", "tail"))
+
+
+def _later_copies(passages: DataFrame) -> DataFrame:
+    """The passages that an earlier one equals.
+
+    Two passages of one length are equal if their heads and their tails have the
+    same rank: then their suffixes lie in one interval of the array.
+    """
     interval = ["length", "head", "tail"]
-    first = held.groupBy(*interval).agg(F.min(F.struct("key", "start")).alias("origin"), F.count("*").alias("copies")).where("copies > 1")
-    return (held.join(first, interval).where(F.struct("key", "start") != F.col("origin"))
+    first = passages.groupBy(*interval).agg(F.min(F.struct("key", "start")).alias("origin"), F.count("*").alias("copies")).where("copies > 1")
+    return (passages.join(first, interval).where(F.struct("key", "start") != F.col("origin"))
             .select("key", "start", "length", F.col("origin.key").alias("origin")))
 
 
@@ -91,24 +99,22 @@ def repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "te
     compared without the white space at their ends. Only the shortest passages
     of ``min_words`` words that start or end with each line are listed;
     together they cover every longer one, so doubling ends once
-    its lines hold that many words. Keys must be unique; null texts have no lines.
+    no listed passage is longer than what is sorted and still shared. Keys must be unique; null texts have no lines.
     """
     lines = stored(documents.select(F.col(key).alias("key"), F.posexplode(_lines(F.col(text), min_words)).alias("at", "l")).select("key", "at", "l.*"))
     shared = lines.groupBy("line").agg(F.count("*").alias("copies")).where("copies > 1").select("line")
     lines = stored(lines.join(shared, "line"))
     passages = (lines.where("ahead > 0").select("key", F.col("at").alias("start"), F.col("ahead").alias("length"))
                 .union(lines.where("back > 0").select("key", F.col("at") - F.col("back") + 1, "back")).distinct())
-    passages = stored(passages)
-    longest = passages.agg(F.max("length")).first()[0] or 0
     ranks = lines.select("key", "at", F.col("line").alias("first"), F.lit(0).cast("long").alias("place"))
-    found, reach = [_later_copies(ranks, passages, 1)], 1
-    while 2 * reach <= longest:
+    passages, reach = _still_shared(passages, ranks), 1
+    ranked = [_with_tail(passages, ranks, reach)]
+    while (passages.agg(F.max("length")).first()[0] or 0) >= 2 * reach:
         ranks = stored(_double(ranks, reach))
         reach *= 2
-        if ranks.isEmpty():
-            break
-        found.append(_later_copies(ranks, passages, reach))
-    return reduce(DataFrame.union, found).withColumnRenamed("key", key)
+        passages = _still_shared(passages.where(F.col("length") >= reach).drop("head"), ranks)
+        ranked.append(_with_tail(passages, ranks, reach))
+    return _later_copies(stored(reduce(DataFrame.union, ranked))).withColumnRenamed("key", key)
 
 
 def removed_lines(passages: DataFrame, key: str = "doc_id") -> DataFrame:
