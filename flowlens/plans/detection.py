@@ -49,14 +49,18 @@ def detect_ddos_fold12(spark: SparkSession, data_dir: str) -> DataFrame:
     return detect(flows(spark, data_dir), clock="fold12")
 
 
-def balanced_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label texts present among the balanced rows."""
-    return balanced_flow_rollup(flows(spark, data_dir)).select("label").distinct()
+def balanced_labels(spark: SparkSession, data_dir: str, count: int | None = DEFAULT_COUNT) -> DataFrame:
+    """Label texts present among the balanced rows: at most ``count`` per class, or with
+    None as many as the smaller class has."""
+    return balanced_flow_rollup(flows(spark, data_dir), count).select("label").distinct()
 
 
-def balanced_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forward against backward packet sums of balanced rows, per class, counted."""
-    b = balanced_flow_rollup(flows(spark, data_dir))
+def balanced_scatter(spark: SparkSession, data_dir: str, count: int | None = DEFAULT_COUNT) -> DataFrame:
+    """Forward against backward packet sums of balanced rows, per class, counted.
+
+    ``count`` caps the rows of each class; None balances by the smaller class alone.
+    """
+    b = balanced_flow_rollup(flows(spark, data_dir), count)
     cls = F.when(F.col("label") == ATTACK_LABEL, "ddos").otherwise("other")
     return (b.groupBy(cls.alias("class"), F.col("fwd_pkts_sum").alias("x"), F.col("bwd_pkts_sum").alias("y"))
             .agg(F.count(F.lit(1)).alias("n")))
@@ -65,11 +69,11 @@ def balanced_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
 def unseeded_accuracy(flow_rows: DataFrame, count: int = DEFAULT_COUNT, k: int = 10) -> DataFrame:
     """The historical scoring as it ran: marker-dropping clock, each side
     rolled up, infinities turned to NaN and incomplete rows dropped, unordered
-    limits of ``min(3496, 2688115, count)`` rows per side, identifiers dropped,
+    limits of ``min(3496, count)`` rows per side, identifiers dropped,
     then a random 3:1 split.  Rows and score vary between runs by design."""
     projected = project_flows(flow_rows, "fold12")
     attack, other = split_by_label(projected)
-    cap = min(3496, 2688115, count)
+    cap = min(DEFAULT_COUNT, count)
     sides = []
     for side in (other, attack):
         r = rollup_flows(side)

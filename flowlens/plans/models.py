@@ -13,7 +13,7 @@ from flowlens.operators.knn import vote_ties
 from flowlens.operators.sampling import fold_of
 from flowlens.operators.scaling import require_finite
 from flowlens.plans.common import balanced_summaries, flows
-from flowlens.plans.detection import balanced_flow_rollup
+from flowlens.plans.detection import DEFAULT_COUNT, balanced_flow_rollup
 from flowlens.plans.flows import rollup_unlabelled
 from flowlens.runtime import cut_lineage
 from flowlens.schema import MEASURES, MODEL_FEATURES
@@ -99,9 +99,12 @@ def _stored_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return balanced_summaries(spark, data_dir)
 
 
-def cross_sensor_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit on all balanced stored summaries, score the balanced flow rollup."""
-    test = balanced_flow_rollup(flows(spark, data_dir))
+def cross_sensor_accuracy(spark: SparkSession, data_dir: str, count: int | None = DEFAULT_COUNT) -> DataFrame:
+    """Fit on all balanced stored summaries, score the balanced flow rollup.
+
+    ``count`` caps the scored rows of each class; None balances by the smaller class alone.
+    """
+    test = balanced_flow_rollup(flows(spark, data_dir), count)
     pred = classifier.fit_and_score(_stored_training(spark, data_dir), test, 10)
     return accuracy(test.select("row_id", "label").join(pred, "row_id"))
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowlens.operators.sampling import balance_classes, cap_rows, first_by_hash, split_train_test
+from flowlens.plans import detection
 from flowlens.schema import MEASURES
 
 SCHEMA = ("src_ip string, dst_ip string, minute timestamp, label string, duration_sum bigint, duration_avg double, "
@@ -108,3 +109,13 @@ def test_narrowing_prefixes_gives_the_same_rows(spark, monkeypatch, descending):
     for n in (1, 7, 250, 499, 500, 600):
         got = sorted((r.h, r.i) for r in first_by_hash(df.repartition(5), n, "h", "i", descending).collect())
         assert got == sorted(want[:n]), n
+
+
+def test_scatter_holds_as_many_rows_of_each_class_as_asked(spark, sf0001):
+    def rows(count):
+        counted = detection.balanced_scatter(spark, sf0001, count).groupBy("class").agg(F.sum("n").alias("n"))
+        return {r["class"]: r["n"] for r in counted.collect()}
+
+    assert rows(5) == {"ddos": 5, "other": 5}
+    whole = rows(None)
+    assert whole["ddos"] == whole["other"] > 5
