@@ -10,7 +10,7 @@ replicas, laid at every anchor within two bits, include its home.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, islice
 
 import numpy as np
 import pandas as pd
@@ -39,7 +39,7 @@ def simhash(text: str | None, shingle_words: int) -> int:
     total = len(words) - width + 1
     ones = np.zeros(64, np.int64)
     for _ in range(0, total, HASHES_AT_ONCE):
-        some = [xxhash.xxh64_intdigest(line[a:b - 1], SEED) for (a, b), _ in zip(spans, range(HASHES_AT_ONCE))]
+        some = [xxhash.xxh64_intdigest(line[a:b - 1], SEED) for a, b in islice(spans, HASHES_AT_ONCE)]
         bits = np.unpackbits(np.array(some, "<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
         ones += bits.sum(axis=0, dtype=np.int64)
     return int(np.packbits(ones * 2 > total, bitorder="little").view("<i8")[0])

@@ -16,6 +16,16 @@ def test_fingerprint_by_definition():
     assert simhash(text, 3) % (1 << 64) == want
 
 
+def test_fingerprint_of_a_text_hashed_in_blocks():
+    pick = random.Random(6)
+    words = [f"w{pick.getrandbits(32)}" for _ in range(140_000)]
+    ones = [0] * 64
+    for word in words:
+        for b, bit in enumerate(f"{xxhash.xxh64_intdigest(word, 42):064b}"[::-1]):
+            ones[b] += bit == "1"
+    assert simhash(" ".join(words), 1) % (1 << 64) == sum(1 << b for b in range(64) if 2 * ones[b] > len(words))
+
+
 def test_close_pairs_against_brute_force(spark):
     pick = random.Random(3)
     prints = {0, -1}
