@@ -99,6 +99,12 @@ def close_pairs(prints: DataFrame) -> DataFrame:
     return home.join(near, ["half", "anchor"]).where((F.col("a") < F.col("b")) & close).select("a", "b")
 
 
+def _rooted(prints: DataFrame) -> DataFrame:
+    """Distinct fingerprints with column ``root``, one fingerprint of their group."""
+    member = components(close_pairs(prints)).toDF("print", "root")
+    return prints.join(member, "print", "left").withColumn("root", F.coalesce("root", "print"))
+
+
 def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 3) -> DataFrame:
     """``(key, print, component_id)`` of every document.
 
@@ -108,21 +114,23 @@ def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str =
     are returned as often as they occur; other columns are not read.
     """
     docs = stored(documents.select(F.col(key).alias("key"), fingerprint(F.col(text), shingle_words).alias("print")))
-    prints = stored(docs.groupBy("print").agg(F.min("key").alias("first")))
-    member = components(close_pairs(prints)).toDF("print", "root")
-    root = prints.join(member, "print", "left").withColumn("root", F.coalesce("root", "print"))
+    root = _rooted(stored(docs.groupBy("print").agg(F.min("key").alias("first"))))
     least = root.groupBy("root").agg(F.min("first").alias("component_id"))
     groups = root.join(least, "root").select("print", "component_id")
     return docs.join(groups, "print").select(F.col("key").alias(key), "print", "component_id")
 
 
 def drop_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 3) -> DataFrame:
-    """The documents with one of each group left: the one with the smallest key.
+    """The documents with one row of each group left: the one with the smallest key.
 
-    Of rows that repeat both key and text one stays. Rows that share a key but
-    not their text stay or go together, so no text is lost.
+    Rows are told apart by a number of their own, so rows that repeat a key or
+    have none are judged by their texts like all others. A row without a key
+    stays only if no row of its group has one.
     """
-    groups = near_duplicate_groups(documents, key, text, shingle_words)
-    kept = stored(groups.groupBy(key).agg(F.max(F.col(key) == F.col("component_id")).alias("first"), F.count("*").alias("times")).where("first"))
-    once, often = (documents.join(kept.where(times).select(key), key, "left_semi") for times in ("times = 1", "times > 1"))
-    return once if kept.where("times > 1").isEmpty() else once.union(often.dropDuplicates([key, text]))
+    rows = stored(documents.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")))
+    content = F.col("document")
+    prints = stored(rows.select("row", content[key].alias("key"), fingerprint(content[text], shingle_words).alias("print")))
+    order = F.struct(F.col("key").isNull().alias("unnamed"), "key", "row")
+    first = stored(prints.groupBy("print").agg(F.min(order).alias("first")))
+    kept = _rooted(first).groupBy("root").agg(F.min("first").alias("first")).select("first.row")
+    return rows.join(kept, "row", "left_semi").select("document.*")

@@ -57,6 +57,13 @@ def test_one_of_each_group_stays(documents):
     assert sorted(r.doc_id for r in drop_near_duplicates(table.union(table)).collect()) == [0, 3, 4, 5, 7]
 
 
+def test_rows_without_a_key_of_their_own_stay_by_their_texts(spark):
+    rows = [(None, "one text alone"), (None, "a b c d e f"), (None, "A b  c d e f"), (3, "the same words"), (None, "the same words"),
+            (5, "first of two"), (5, "other of them"), (6, "other of them")]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text.lower().split()[0]) for r in kept) == [(0, "a"), (0, "one"), (3, "the"), (5, "first"), (5, "other")]
+
+
 def _covered(texts, least):
     """Lines inside a run of ``least`` words or more that an earlier place equals, by comparing all places."""
     lines = [[x.strip() for x in t.split("\n")] if t is not None else [] for t in texts]
