@@ -9,6 +9,7 @@ compared word for word, and only confirmed ones count.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from math import ceil
 
 import numpy as np
@@ -16,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowlens.llm.tables import stored
 from flowlens.llm.words import CHUNK_BYTES, Words, chunks, powers
 
 WINDOW = 13
@@ -87,6 +89,11 @@ class Scanner:
 FOUND = "n_words long, ranges array<struct<first:long,last:long>>, items array<string>, rest string"
 
 
+def _without(data: bytes, spans: list[tuple[int, int]]) -> str:
+    edges = [0, *[x for span in spans for x in span], len(data)]
+    return b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])).decode()
+
+
 def _scan(text: Column, windows: dict) -> Column:
     """A struct as in ``FOUND``; ``rest`` is the text without its hit passages."""
     @F.pandas_udf(FOUND)
@@ -96,25 +103,30 @@ def _scan(text: Column, windows: dict) -> Column:
             rows = []
             for chunk in chunks([(t or "").encode() for t in batch]):
                 for data, (words, ranges, names, spans) in zip(chunk, scanner.scan(chunk)):
-                    edges = [0, *[x for span in spans for x in span], len(data)]
-                    rest = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])).decode() if spans else None
+                    rest = _without(data, spans) if spans else None
                     rows.append((words, [{"first": a, "last": b} for a, b in ranges], sorted(names), rest))
             yield pd.DataFrame(rows, columns=["n_words", "ranges", "items", "rest"])
 
     return of(text)
 
 
-def _join_ranges(batch: pd.Series) -> pd.Series:
-    out = []
-    for ranges in batch:
+def _join_ranges(texts: pd.Series, batch: pd.Series) -> pd.DataFrame:
+    """The united ranges of each text, and the text without their passages; null if there are none."""
+    rows = []
+    for text, ranges in zip(texts, batch):
         merged: list[dict] = []
         for first, last in sorted((r["first"], r["last"]) for r in ranges):
             if merged and first <= merged[-1]["last"]:
                 merged[-1]["last"] = max(last, merged[-1]["last"])
             else:
                 merged.append({"first": first, "last": last})
-        out.append(merged)
-    return pd.Series(out)
+        rest = None
+        if merged:
+            data = text.encode()
+            words = Words([data], powers(len(data) + 1))
+            rest = _without(data, [(int(words.starts[r["first"]]), int(words.ends[r["last"] - 1])) for r in merged])
+        rows.append((merged, rest))
+    return pd.DataFrame(rows, columns=["ranges", "rest"])
 
 
 def benchmark_hits(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
@@ -124,29 +136,28 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, key: str = "doc_i
     ``ranges`` are the word numbers, end exclusive, inside any occurrence of a
     benchmark window; ``items`` are the items, as text, whose windows occur;
     ``rest`` is the text without those passages, or null if there are none.
-    Null texts have no words, null items no windows. A benchmark of more than
-    ``block_bytes`` is scanned in blocks and their hits are joined per key,
-    which must then be unique; ``rest`` then leaves out one block's passages
-    only and is null.
+    Null texts have no words, null items no windows. Rows that repeat a key or
+    have none are judged one by one. A benchmark of more than ``block_bytes``
+    is scanned in blocks, whose hits are joined by a stored row number.
     """
     items = benchmark.select(F.coalesce(F.col(item).cast("string"), F.lit("")).alias("item"), F.col(item_text).alias("text")).where("text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, ceil(size / block_bytes))
+    rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    if blocks == 1:
+        windows = benchmark_windows([tuple(r) for r in items.collect()])
+        return rows.select(F.col("key").alias(key), _scan(F.col("text"), windows).alias("found")).select(key, "found.*")
+    rows = stored(rows.withColumn("row", F.monotonically_increasing_id()))
     scans = []
     for k in range(blocks):
-        block = items if blocks == 1 else items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == k)
-        windows = benchmark_windows([tuple(r) for r in block.collect()])
-        scans.append(documents.select(F.col(key).alias("key"), _scan(F.col(text), windows).alias("found")).select("key", "found.*"))
-    found = scans[0]
-    if blocks > 1:
-        joined = F.pandas_udf(_join_ranges, "array<struct<first:long,last:long>>")
-        for more in scans[1:]:
-            found = found.union(more)
-        found = (found.groupBy("key").agg(
-            F.max("n_words").alias("n_words"), F.flatten(F.collect_list("ranges")).alias("ranges"),
-            F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"))
-            .withColumn("ranges", joined("ranges")).withColumn("rest", F.lit(None).cast("string")))
-    return found.withColumnRenamed("key", key)
+        windows = benchmark_windows([tuple(r) for r in items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == k).collect()])
+        scans.append(rows.select("row", _scan(F.col("text"), windows).alias("found")).select("row", "found.n_words", "found.ranges", "found.items"))
+    found = reduce(DataFrame.union, scans).groupBy("row").agg(
+        F.max("n_words").alias("n_words"), F.flatten(F.collect_list("ranges")).alias("ranges"),
+        F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"))
+    joined = F.pandas_udf(_join_ranges, "ranges array<struct<first:long,last:long>>, rest string")
+    found = rows.join(found, "row").withColumn("joined", joined("text", "ranges"))
+    return found.select(F.col("key").alias(key), "n_words", "joined.ranges", "items", "joined.rest")
 
 
 def hit_words(ranges: Column) -> Column:
@@ -164,8 +175,12 @@ def items_digest(items: Column) -> Column:
     return F.sha2(F.array_join(F.array_sort(items), ","), 256)
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents that are not contaminated, with their columns and texts unchanged."""
-    found = benchmark_hits(documents, benchmark, key, text)
-    bad = found.where(is_contaminated(hit_words(F.col("ranges")), F.col("n_words"))).select(key)
-    return documents.join(bad, key, "left_anti")
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
+                      block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The documents that are not contaminated, with their columns and texts unchanged.
+
+    Each row is judged by its own text, whatever its ``key``.
+    """
+    whole = documents.select(F.struct("*").alias("document"), F.col(text).alias("text"))
+    found = benchmark_hits(whole, benchmark, "document", "text", block_bytes=block_bytes)
+    return found.where(~is_contaminated(hit_words(F.col("ranges")), F.col("n_words"))).select("document.*")

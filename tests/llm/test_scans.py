@@ -20,6 +20,20 @@ def test_contamination_ranges_and_blocks(spark, documents):
     assert {r.doc_id for r in contamination.drop_contaminated(documents(texts), bench).collect()} == set(range(10)) - {5, 7}
 
 
+def test_rows_that_share_a_key_are_scanned_apart(spark):
+    items = [" ".join(f"{x}{i}" for i in range(13)) for x in "pqr"]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    clean = " ".join(f"w{i}" for i in range(400))
+    texts = [(1, f"é {items[0]} {items[1]} end"), (1, clean), (None, f"So: {items[2]}!"), (None, "own words")]
+    table = spark.createDataFrame(texts, "doc_id long, text string")
+    for size in (1_000_000, 40):  # in one scan and in blocks
+        found = contamination.benchmark_hits(table, bench, block_bytes=size).collect()
+        assert sorted((r.doc_id or 0, r.n_words, r.rest or "", sorted(r["items"])) for r in found) == [
+            (0, 2, "", []), (0, 14, "So: !", ["2"]), (1, 28, "é  end", ["0", "1"]), (1, 400, "", [])]
+        kept = contamination.drop_contaminated(table, bench, block_bytes=size).collect()
+        assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, "own words"), (1, clean)]
+
+
 def _der(tag, body):
     size = bytes([len(body)]) if len(body) < 128 else b"\x82" + len(body).to_bytes(2, "big")
     return bytes([tag]) + size + body
