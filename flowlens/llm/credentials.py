@@ -25,8 +25,12 @@ ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 TOKEN = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
+#: What parts two lines of a key: a line break, also one written as backslash-n, with white space around it.
+BREAK = r"[\x20\t]*+(?:\r?\n|(?:\\++r)?\\++n)(?:[\x20\t]|\\++t)*+"
 #: A run of base64, in lines of a key file or unbroken, whose first line has at least 40 characters.
-ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{40,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+#: The letter of an escape such as backslash-n does not begin a run.
+ENCODED = re.compile(r"(?:(?<=\\[nrt])|(?<![A-Za-z0-9+/_-])(?!(?<=\\)[nrt]))[A-Za-z0-9+/_-]{40,}+(?:" + BREAK + r"[A-Za-z0-9+/]++)*+={0,2}")
+BREAKS = re.compile(BREAK)
 OPENSSH = b"openssh-key-v1\0"
 HEX_BYTES = re.compile(r"(?<![0-9A-Fa-f])(?:[0-9A-Fa-f]{2}){24,}(?![0-9A-Fa-f])")
 
@@ -97,19 +101,22 @@ def encoded_keys(run: str) -> Iterator[tuple[str, int, int]]:
     """``(kind, start, end)`` of the keys in lines of base64.
 
     A key is one line, or lines of one width of which the last may be shorter.
+    Indentation and escaped line breaks are no part of the lines.
     Words on the lines after it do not hide it.
     """
-    lines = [line.span() for line in re.finditer(r"[^\r\n]+", run)]
+    breaks = [b.span() for b in BREAKS.finditer(run)]
+    lines = list(zip([0, *(end for _, end in breaks)], [*(start for start, _ in breaks), len(run)]))
+    parts = [run[start:end] for start, end in lines]
     width = [end - start for start, end in lines]
     k = 0
     while k < len(lines):
         start, last = lines[k][0], k
-        head = _decoded(run[start:start + 20])
+        head = _decoded("".join(parts[k:k + 20])[:20])
         if head[:1] == b"\x30" or head == OPENSSH:
             while last + 1 < len(lines) and width[last] == width[k]:
                 last += 1
             for stop in dict.fromkeys((last, max(last - 1, k), k)):
-                data = _decoded(run[start:lines[stop][1]])
+                data = _decoded("".join(parts[k:stop + 1]))
                 if kind := "der_key" if is_der_key(data) else "openssh_key" if is_openssh_key(data) else None:
                     yield kind, start, lines[stop][1]
                     k = stop

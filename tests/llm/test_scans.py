@@ -55,6 +55,17 @@ def test_secrets_are_confirmed_by_structure():
     for form in (bare, wrapped, wrapped.replace("\n", "\r\n")):
         for text in (f"-----BEGIN KEY-----\n{form}\n-----END KEY-----", f"{form}\nHello there", f"{form}\n\n{form}"):
             assert {text[a:b] for _, a, b in credentials.find_secrets(text)} == {form}
+    # Indented, and as a text inside JSON, once or twice over.
+    lines = f"-----BEGIN KEY-----\n{wrapped}\n-----END KEY-----\n"
+    for indent in ("    ", "\t"):
+        inner = wrapped.replace("\n", "\n" + indent)
+        text = "é key: |\n" + indent + lines.replace("\n", "\n" + indent)
+        assert [(k, text[a:b]) for k, a, b in credentials.find_secrets(text)] == [("der_key", inner)]
+    for form in (lines, lines.replace("\n", "\r\n")):
+        once = json.dumps({"private": form})
+        for text in (once, json.dumps(once)):
+            (kind, a, b), = credentials.find_secrets(text)
+            assert kind == "der_key" and re.sub(r"\\+[rn]", "", text[a:b]) == bare
     assert credentials.find_secrets('Token = "abcdefgh" AKIAABCDEFGHIJKL ' + "0a" * 16) == [("assign", 0, 17), ("access", 19, 35), ("hex", 36, 68)]
     assert all(credentials.find_secrets(t) == [] for t in ODD)
 
