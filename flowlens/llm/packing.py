@@ -1,6 +1,7 @@
 """Packing documents into token sequences beside lexically similar ones.
 
-Documents are read in shards of a bounded size, and each shard gets an inverted
+Documents are ordered by a telling word that they share with others and read in
+shards of a bounded size, so related ones of the whole table meet. Each shard gets an inverted
 index of its words with BM25 weights, whose document frequencies and mean
 length come from all documents. A window is begun by a seed document and filled
 with the unused documents that the index finds nearest to it. The one that
@@ -17,19 +18,22 @@ import numpy as np
 import pandas as pd
 import tiktoken
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowlens.llm.tables import stored
 from flowlens.llm.words import CHUNK_BYTES, Words, chunks, powers
 
 WINDOW = 2048
 END_ID = 1
 #: Text bytes indexed together.
 SHARD_BYTES = 8_000_000
-#: A seed is searched by this many of its words: the rarest that other documents of the shard hold.
-QUERY_WORDS = 32
+#: Documents are brought together by the word whose number of holders is nearest to this.
+GROUP_TEXTS = 100
 #: Words are told apart by this many slots of their hash, which bounds the table of document frequencies.
 SLOTS = 1 << 20
+#: A word is frequent in a shard if more than one in this many of its texts hold it.
+DENSE_SHARE = 16
 #: Neighbours sorted at once.
 FIRST = 32
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
@@ -72,8 +76,8 @@ def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({"slot": np.concatenate([[-2, -1], seen]), "documents": np.concatenate([[words, documents], counts[seen]])})
 
 
-def word_statistics(documents: DataFrame, text: str = "text") -> tuple[np.ndarray, float]:
-    """Each slot's inverse document frequency and the mean words of a document, over all documents."""
+def word_statistics(documents: DataFrame, text: str = "text") -> tuple[np.ndarray, np.ndarray, float]:
+    """How many documents hold each slot, its inverse document frequency, and the mean words of a document."""
     counted = (documents.select(F.col(text).alias("text")).mapInPandas(_count_words, "slot long, documents long")
                .groupBy("slot").agg(F.sum("documents").alias("documents")).toArrow().to_pandas())
     totals = dict(zip(counted["slot"], counted["documents"]))
@@ -81,7 +85,27 @@ def word_statistics(documents: DataFrame, text: str = "text") -> tuple[np.ndarra
     counted = counted[counted["slot"] >= 0]
     held[counted["slot"].to_numpy(np.int64)] = counted["documents"]
     total = totals.get(-1, 0)
-    return np.log1p((total - held + 0.5) / (held + 0.5)).astype(np.float32), totals.get(-2, 0) / max(total, 1)
+    return held, np.log1p((total - held + 0.5) / (held + 0.5)).astype(np.float32), totals.get(-2, 0) / max(total, 1)
+
+
+def shared_word(text: Column, held: np.ndarray) -> Column:
+    """A number for the word that groups a text with others: equal for equal words, ``SLOTS`` if it shares none."""
+    ranks = np.empty(SLOTS, np.int32)
+    ranks[np.argsort(np.abs(np.log(np.maximum(held, 1) / GROUP_TEXTS)), kind="stable")] = np.arange(SLOTS)
+    ranks[held < 2] = SLOTS
+
+    @F.pandas_udf("int")
+    def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        table = powers(CHUNK_BYTES + 2)
+        for batch in batches:
+            best = np.full(len(batch), SLOTS, np.int32)
+            hashes, owners = _word_table([(t or "").encode() for t in batch], table)
+            if len(owners):
+                first = np.flatnonzero(np.diff(owners, prepend=-1))
+                best[owners[first]] = np.minimum.reduceat(ranks[_slots(hashes)], first)
+            yield pd.Series(best)
+
+    return of(text)
 
 
 class Index:
@@ -97,18 +121,23 @@ class Index:
         self.weight = rarity[term] * times * (SATURATION + 1) / (times + norm[self.text])
         holders = np.bincount(term, minlength=SLOTS)
         self.begin = np.concatenate([[0], np.cumsum(holders)])
-        shared = np.flatnonzero(holders[term] > 1)
-        order = shared[np.lexsort((-rarity[term[shared]], self.text[shared]))]
+        # Words that many texts hold are weighed in one product of a small matrix, the others by their holders.
+        frequent = holders * DENSE_SHARE > self.size
+        often = frequent[term]
+        self.dense = np.zeros((int(frequent.sum()), self.size), np.float32)
+        self.dense[(np.cumsum(frequent) - 1)[term[often]], self.text[often]] = self.weight[often]
+        shared = np.flatnonzero((holders[term] > 1) & ~often)
+        order = shared[np.argsort(self.text[shared], kind="stable")]
         self.term, self.first = term[order], np.searchsorted(self.text[order], np.arange(self.size + 1))
 
     def nearest(self, seed: int, free: np.ndarray) -> Iterator[int]:
-        """Free texts that share a telling word with the seed, nearest first."""
-        query = self.term[self.first[seed]:min(self.first[seed + 1], self.first[seed] + QUERY_WORDS)]
-        if not len(query):
-            return
-        places = np.concatenate([np.arange(self.begin[t], self.begin[t + 1]) for t in query])
-        places = places[free[self.text[places]]]
-        score = np.bincount(self.text[places], self.weight[places], minlength=self.size)
+        """Free texts that share a word with the seed, nearest first."""
+        query = self.term[self.first[seed]:self.first[seed + 1]]
+        score = (self.dense[:, seed] > 0).astype(np.float32) @ self.dense
+        if len(query):
+            held = [slice(a, b) for a, b in zip(self.begin[query].tolist(), self.begin[query + 1].tolist())]
+            score = score + np.bincount(np.concatenate([self.text[h] for h in held]), np.concatenate([self.weight[h] for h in held]), self.size)
+        score[~free] = 0
         found = np.flatnonzero(score)
         if len(found) > FIRST:  # most windows are full after a few
             best = np.argpartition(-score[found], FIRST)
@@ -149,16 +178,17 @@ def _pack(keys: list, texts: list[str], encoding: tiktoken.Encoding, statistics:
     return pd.DataFrame(rows, columns=["key", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
 
-def pack_documents(documents: DataFrame, ranks: bytes, key: str = "doc_id", text: str = "text", window: int = WINDOW) -> DataFrame:
+def pack_documents(documents: DataFrame, ranks: bytes, key: str = "doc_id", text: str = "text", window: int = WINDOW,
+                   shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """``(key, start, length, ids, doc_tokens, sequence_id, offset)``, one row per piece of a document.
 
     ``ids`` are the piece's tokens as little-endian unsigned 32-bit numbers,
     ``start`` how many tokens of the document come before them and ``offset``
     their place in the sequence. Each document ends with id 1; a null or empty
     text is that id alone. Every token is in exactly one piece, and rows that
-    repeat a key are packed as often as they occur. No text is shuffled.
+    repeat a key are packed as often as they occur.
     """
-    statistics = word_statistics(documents, text)
+    held, *statistics = word_statistics(documents, text)
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoding, keys, texts, size = load_encoding(ranks), [], [], 0
@@ -168,7 +198,7 @@ def pack_documents(documents: DataFrame, ranks: bytes, key: str = "doc_id", text
                 keys.append(one)
                 texts.append(content or "")
                 size += len(texts[-1])
-                if size >= SHARD_BYTES:
+                if size >= shard_bytes:
                     packed = _pack(keys, texts, encoding, statistics, window, sequence)
                     yield packed
                     sequence = int(packed["sequence_id"].max()) + 1
@@ -178,4 +208,8 @@ def pack_documents(documents: DataFrame, ranks: bytes, key: str = "doc_id", text
 
     kind = documents.select(F.col(key)).schema[0].dataType.simpleString()
     shape = f"key {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
-    return documents.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInPandas(pack, shape).withColumnRenamed("key", key)
+    rows = stored(documents.select(F.col(key).alias("key"), F.col(text).alias("text"), shared_word(F.col(text), held).alias("word"),
+                                   F.monotonically_increasing_id().alias("row")))
+    # The row number parts the texts of a frequent word among tasks.
+    near = rows.repartitionByRange("word", "row").sortWithinPartitions("word", "row")
+    return near.select("key", "text").mapInPandas(pack, shape).withColumnRenamed("key", key)

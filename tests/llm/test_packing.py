@@ -4,7 +4,8 @@ from pathlib import Path
 import numpy as np
 from tokenizers import Tokenizer
 
-from flowlens.llm.packing import pack_documents
+from flowlens.llm.packing import SLOTS, Index, _slots, pack_documents
+from flowlens.llm.words import Words, powers
 from tests.llm.conftest import ODD
 
 
@@ -26,3 +27,22 @@ def test_round_trip_and_neighbours(documents):
         sequences[r.sequence_id] = r.offset + r.length
     assert sum(n < 512 for n in sequences.values()) <= 1 and max(sequences.values()) == 512
     assert pack_documents(documents([]), (folder / "byte_bpe_50k.tiktoken").read_bytes()).count() == 0
+
+
+def test_related_texts_of_the_whole_table_meet(documents):
+    texts = [" ".join([f"topic{i % 20}abc"] * 5 + [f"filler{i}n{k}" for k in range(30)]) for i in range(200)]
+    ranks = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken").read_bytes()
+    rows = pack_documents(documents(texts).repartition(4), ranks, window=512, shard_bytes=4_000).collect()
+    assert {r.doc_id for r in rows} == set(range(200))
+    order = [r.doc_id % 20 for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)) if not r.start]
+    assert sum(a == b for a, b in zip(order, order[1:])) > 150
+
+
+def test_a_long_seed_is_searched_by_all_its_words():
+    rare, common = [f"rare{i}" for i in range(40)], [f"common{i}" for i in range(40)]
+    texts = [" ".join(rare + common), " ".join(rare[:20]), " ".join(rare[20:]), *[" ".join(common)] * 3]
+    rarity = np.ones(SLOTS, np.float32)
+    rarity[_slots(Words([texts[1].encode(), texts[2].encode()], powers(10_000)).hashes)] = 1.5
+    index = Index([t.encode() for t in texts], rarity, 40)
+    free = np.array([False] + [True] * 5)
+    assert set(index.nearest(0, free)) == {1, 2, 3, 4, 5} and next(index.nearest(0, free)) in (3, 4, 5)
