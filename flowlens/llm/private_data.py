@@ -68,10 +68,13 @@ VALID: dict[str, Callable[[Column], Column]] = {
 }
 
 
+def _tail(text: Column) -> Column:
+    return F.substring(text, F.greatest(F.length(text) - CONTEXT_CHARS, F.lit(0)) + 1, F.lit(CONTEXT_CHARS))
+
+
 def _context(before: Column) -> Column:
     """The last two words of a text in lower case, or an empty string."""
-    near = F.lower(F.substring(before, F.greatest(F.length(before) - CONTEXT_CHARS, F.lit(0)) + 1, F.lit(CONTEXT_CHARS)))
-    words = F.array_remove(F.split(near, "\\s+"), "")
+    words = F.array_remove(F.split(F.lower(_tail(before)), "\\s+"), "")
     return F.when(F.size(words) >= 2, F.array_join(F.slice(words, -2, 2), " ")).otherwise("")
 
 
@@ -84,12 +87,14 @@ def find_matches(text: Column, pattern: str, kind: str | None = None) -> Column:
             start = state["at"] + F.length(pair["before"])
             end = start + F.length(pair["value"])
             match = F.struct(F.lit(kind).cast("string").alias("kind"), start.alias("start"), end.alias("end"),
-                             pair["value"].alias("value"), _context(pair["before"]).alias("context"))
-            return F.struct(end.alias("at"), F.concat(state["matches"], F.array(match)).alias("matches"))
+                             pair["value"].alias("value"), _context(F.concat(state["tail"], pair["before"])).alias("context"))
+            # What a match follows may reach back over the match before it.
+            tail = _tail(F.concat(state["tail"], _tail(pair["before"]), _tail(pair["value"])))
+            return F.struct(end.alias("at"), tail.alias("tail"), F.concat(state["matches"], F.array(match)).alias("matches"))
 
         pairs = F.zip_with(F.slice(F.split(text, pattern), F.lit(1), F.size(found)), found,
                            lambda before, value: F.struct(before.alias("before"), value.alias("value")))
-        return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), empty.alias("matches")), step, lambda state: state["matches"])
+        return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), F.lit("").alias("tail"), empty.alias("matches")), step, lambda state: state["matches"])
 
     return _let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda found: F.when(F.size(found) > 0, place(found)).otherwise(empty))
 

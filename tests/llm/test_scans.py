@@ -82,6 +82,14 @@ def test_contexts_find_what_no_pattern_knows(documents):
         ("ip", "1.2.3.4"), ("card", "4111 1111 1111 1111"), ("phone", "+1 (202) 555-0100")] or [s.kind for s in last.seeds] == ["ip", "phone"]
 
 
+def test_a_context_reaches_over_the_match_before(documents):
+    # Addresses made up for the test.
+    texts = [f"Desk 7 mail user{i}@example.com today" for i in range(12)] + ["Desk 7 mail user77(at)example today", "room 7 for user78(at)example"]
+    texts += [f"Write to line 5: user{i}@example.org" for i in range(12)] + ["Write to line 5: user79(at)example"]
+    found = {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.learnt] for r in private_data.private_spans(documents(texts)).collect()}
+    assert {k: v for k, v in found.items() if v} == {12: ["user77(at)example"], 26: ["user79(at)example"]}
+
+
 def test_shards_grow_without_moving_others(spark):
     rows = sharding.assign_shards(spark.range(5000).select(F.col("id").alias("doc_id"), F.lit("é").alias("text")), 7).collect()
     assert all(r.grown_shard in (r.shard, 7) and r["size"] == 10 for r in rows)
