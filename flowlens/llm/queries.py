@@ -12,8 +12,11 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.llm import contamination, credentials, line_quality, near_duplicates, packing, private_data, quality, repeated_lines, sharding, toxicity
-from flowlens.llm.tables import broadcast_if_small
+from flowlens.llm import (
+    contamination, credentials, language_model, line_quality, near_duplicates, packing, private_data, quality, repeated_lines, resampling, sharding, toxicity,
+    vector_codes,
+)
+from flowlens.llm.tables import broadcast_if_small, stored
 from flowlens.sources.tables import read_table
 
 
@@ -119,3 +122,23 @@ def packed(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     ranks = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken").read_bytes()
     pieces = packing.pack_documents(documents, ranks)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def resample_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn to resemble the benchmark; the others have no rank."""
+    return resampling.resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def compress_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's code, how far it lies from the embedding, and a checksum of the codebooks."""
+    coded, books = vector_codes.compress_vectors(read_table(spark, data_dir, "embeddings"))
+    rows = vector_codes.error_by_label(stored(coded))
+    return rows.select("vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error",
+                       F.lit(vector_codes.codebook_digest(books)).alias("codebooks_sha256"))
+
+
+def score_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is by the word runs of the others; one fold in ten is held out of the model."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text", (_fold(10) != 0).alias("learn"))
+    scored = language_model.score_texts(documents, "learn")
+    return scored.select("doc_id", (~F.col("learnt")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
