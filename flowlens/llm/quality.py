@@ -16,6 +16,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowlens.llm.tables import stored
 from flowlens.runtime import reuse
 
 SPACE = "[\\x20\\x09-\\x0D]+"
@@ -103,7 +104,8 @@ def fit_quality(labelled: DataFrame, text: str = "text", quality: str = "quality
     total = rows.count()
     if total > max_rows:
         rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < 1_000_000 * max_rows // total)
-    rows = reuse(rows.select("label", statistics(F.col("text")).alias("stats")).coalesce(4))
+    # All tasks read and measure the texts; only the few numbers of the sample go on in four.
+    rows = reuse(stored(rows.select("label", statistics(F.col("text")).alias("stats"))).coalesce(4))
     counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     if len(counts) < 2:
         rows.unpersist()

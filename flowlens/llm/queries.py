@@ -107,8 +107,9 @@ def find_private_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that each document loses because an earlier one holds their passage, and which documents keep them."""
     documents = read_table(spark, data_dir, "documents")
-    removed = repeated_lines.removed_lines(repeated_lines.repeated_passages(documents))
-    counted = removed.select("doc_id", F.size("removed").cast("long").alias("removed_lines"), F.sort_array("removed").alias("line_numbers"), "origins")
+    removed = repeated_lines.removed_ranges(repeated_lines.repeated_passages(documents))
+    numbers = F.flatten(F.transform("removed", lambda r: F.sequence(r["start"], r["end"] - 1)))
+    counted = removed.select("doc_id", F.size(numbers).cast("long").alias("removed_lines"), numbers.alias("line_numbers"), "origins")
     return documents.select("doc_id").join(counted, "doc_id", "left").withColumn("removed_lines", F.coalesce("removed_lines", F.lit(0)))
 
 

@@ -1,6 +1,6 @@
 """Removing passages that documents share, by a suffix array over their lines.
 
-Every line is a number, every line of a document starts a suffix, and prefix
+Every line with a word is a number and starts a suffix of its document, and prefix
 doubling sorts the suffixes: those sorted by their first h lines are sorted by
 2h lines once the place of the suffix h lines further on is known. Only
 suffixes that still share their first lines with another one stay in the race.
@@ -24,7 +24,7 @@ from flowlens.llm.tables import broadcast_if_small, running_total, stored
 
 #: A shared passage of fewer words stays in every document.
 MIN_WORDS = 50
-LINE = "array<struct<line:long,words:int,ahead:int,back:int>>"
+LINE = "array<struct<line:long,first:int,end:int,ahead:int,back:int>>"
 
 
 def _shortest(words: np.ndarray, least: int) -> np.ndarray:
@@ -35,7 +35,10 @@ def _shortest(words: np.ndarray, least: int) -> np.ndarray:
 
 
 def _lines(text: Column, least: int) -> Column:
-    """Each line's number and words, and the shortest passages of ``least`` words that start and end with it."""
+    """Each line that holds a word, and the shortest passages of ``least`` words that start and end with it.
+
+    ``first`` and ``end`` are the line's place in the text; blank lines go with the line before them.
+    """
     @F.pandas_udf(LINE)
     def of(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
@@ -43,10 +46,12 @@ def _lines(text: Column, least: int) -> Column:
             for text in batch:
                 lines = [] if text is None else text.split("\n")
                 words = np.array([len(line.split()) for line in lines], np.int64)
-                names = [xxhash.xxh3_64_intdigest(line.strip().encode()) - (1 << 63) for line in lines]
-                ahead, back = _shortest(words, least), _shortest(words[::-1], least)[::-1]
-                rows.append([{"line": n, "words": w, "ahead": a, "back": b}
-                             for n, w, a, b in zip(names, words.tolist(), ahead.tolist(), back.tolist())])
+                held = np.flatnonzero(words)
+                names = [xxhash.xxh3_64_intdigest(lines[i].strip().encode()) - (1 << 63) for i in held]
+                ahead, back = _shortest(words[held], least), _shortest(words[held][::-1], least)[::-1]
+                ends = np.append(held[1:], len(lines))[:len(held)]
+                rows.append([{"line": n, "first": f, "end": e, "ahead": a, "back": b}
+                             for n, f, e, a, b in zip(names, held.tolist(), ends.tolist(), ahead.tolist(), back.tolist())])
             yield pd.Series(rows)
 
     return of(text)
@@ -92,14 +97,16 @@ def _later_copies(passages: DataFrame) -> DataFrame:
 
 
 def repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
-    """``(key, start, length, origin)``: every later copy of a shared passage.
-
-    ``start`` counts lines from 0, ``length`` is in lines and ``origin`` is the
-    key of the first document that holds the passage. Passages are whole lines,
-    compared without the white space at their ends. Only the shortest passages
-    of ``min_words`` words that start or end with each line are listed;
-    together they cover every longer one, so doubling ends once
-    no listed passage is longer than what is sorted and still shared. Keys must be unique; null texts have no lines.
+    """``(key, start, end, origin)``: every later copy of a shared passage.
+
+    ``start`` and ``end`` count lines from 0, ``end`` is exclusive, and
+    ``origin`` is the key of the first document that holds the passage. Passages
+    are whole lines, compared without the white space at their ends and without
+    blank lines, which go with the line before them. Only the shortest passages
+    of ``min_words`` words that start or end with a line are listed; together
+    they cover every longer one. As every line counted has a word, none is
+    longer than ``min_words`` lines, which also bounds the doubling. Keys must be
+    unique; null texts have no lines.
     """
     lines = stored(documents.select(F.col(key).alias("key"), F.posexplode(_lines(F.col(text), min_words)).alias("at", "l")).select("key", "at", "l.*"))
     shared = lines.groupBy("line").agg(F.count("*").alias("copies")).where("copies > 1").select("line")
@@ -114,26 +121,42 @@ def repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "te
         reach *= 2
         passages = _still_shared(passages.where(F.col("length") >= reach).drop("head"), ranks)
         ranked.append(_with_tail(passages, ranks, reach))
-    return _later_copies(stored(reduce(DataFrame.union, ranked))).withColumnRenamed("key", key)
+    copies = _later_copies(stored(reduce(DataFrame.union, ranked))).withColumn("last", F.col("start") + F.col("length") - 1)
+    begins = lines.select("key", F.col("at").alias("start"), F.col("first").alias("begin"))
+    ends = lines.select("key", F.col("at").alias("last"), "end")
+    return copies.join(begins, ["key", "start"]).join(ends, ["key", "last"]).select(F.col("key").alias(key), F.col("begin").alias("start"), "end", "origin")
+
+
+def removed_ranges(passages: DataFrame, key: str = "doc_id") -> DataFrame:
+    """``(key, removed, origins)``: the ranges of lines that each document loses, in order, and where they stay."""
+    before = Window.partitionBy(key).orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    apart = passages.withColumn("apart", F.coalesce(F.col("start") > F.max("end").over(before), F.lit(True)).cast("int"))
+    up_to = Window.partitionBy(key).orderBy("start", "end").rowsBetween(Window.unboundedPreceding, 0)
+    merged = (apart.withColumn("range", F.sum("apart").over(up_to)).groupBy(key, "range")
+              .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.collect_set("origin").alias("origins")))
+    return merged.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"),
+                                   F.sort_array(F.array_distinct(F.flatten(F.collect_list("origins")))).alias("origins"))
 
 
-def removed_lines(passages: DataFrame, key: str = "doc_id") -> DataFrame:
-    """``(key, removed, origins)``: the line numbers that each document loses, and where they stay."""
-    at = F.sequence("start", F.col("start") + F.col("length") - 1)
-    return passages.groupBy(key).agg(F.array_distinct(F.flatten(F.collect_set(at))).alias("removed"),
-                                     F.sort_array(F.collect_set("origin")).alias("origins"))
+def _without(text: Column, removed: Column) -> Column:
+    """A text without some ranges of its lines: the slices between them."""
+    lines = F.split(text, "\n")
+    begins = F.concat(F.array(F.lit(0)), removed["end"])
+    ends = F.concat(removed["start"], F.array(F.size(lines)))
+    return F.array_join(F.flatten(F.zip_with(begins, ends, lambda a, b: F.slice(lines, a + 1, b - a))), "\n")
 
 
-def drop_repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
+def drop_repeated_passages(documents: DataFrame, text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
     """The documents without later copies of shared passages, their columns otherwise unchanged.
 
     A document that loses all its words is left out; one that had none stays.
+    Rows are told apart by a number of their own, so their keys may repeat or be null.
     """
-    removed = removed_lines(repeated_passages(documents, key, text, min_words), key).select(F.col(key).alias("_key"), "removed")
-    removed = broadcast_if_small(stored(removed), "1 + size(removed)")
-    rows = documents.select(F.struct("*").alias("document")).join(removed, F.col(f"document.{key}") == F.col("_key"), "left")
-    lines = F.split(F.col(f"document.{text}"), "\n")
-    kept = F.array_join(F.filter(lines, lambda line, i: ~F.array_contains("removed", i)), "\n")
-    rows = rows.withColumn("_kept", F.when(F.col("removed").isNull(), F.col(f"document.{text}")).otherwise(kept))
+    rows = stored(documents.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")))
+    passages = repeated_passages(rows.select("row", F.col("document")[text].alias("text")), "row", "text", min_words)
+    removed = removed_ranges(passages, "row").select("row", "removed")
+    rows = rows.join(broadcast_if_small(stored(removed), "1 + 2 * size(removed)"), "row", "left")
+    content = F.col("document")[text]
+    rows = rows.withColumn("_kept", F.when(F.col("removed").isNull(), content).otherwise(_without(content, F.col("removed"))))
     rows = rows.where(F.col("removed").isNull() | F.col("_kept").rlike("[^\\x20\\x09-\\x0D]"))
     return rows.select(*[(F.col("_kept") if c == text else F.col("document")[c]).alias(c) for c in documents.columns])

@@ -4,7 +4,7 @@ import xxhash
 
 from flowlens.llm.components import components
 from flowlens.llm.near_duplicates import close_pairs, drop_near_duplicates, near_duplicate_groups, simhash
-from flowlens.llm.repeated_lines import drop_repeated_passages, removed_lines, repeated_passages
+from flowlens.llm.repeated_lines import drop_repeated_passages, removed_ranges, repeated_passages
 from tests.llm.conftest import ODD
 
 
@@ -65,26 +65,45 @@ def test_rows_without_a_key_of_their_own_stay_by_their_texts(spark):
 
 
 def _covered(texts, least):
-    """Lines inside a run of ``least`` words or more that an earlier place equals, by comparing all places."""
+    """Lines inside a run of ``least`` words or more that an earlier place equals, by comparing all places.
+
+    Blank lines are passed over and go with the line before them.
+    """
     lines = [[x.strip() for x in t.split("\n")] if t is not None else [] for t in texts]
-    places = [(d, i) for d, own in enumerate(lines) for i in range(len(own))]
+    held = [[i for i, x in enumerate(own) if x] for own in lines]
+    places = [(d, i) for d, own in enumerate(held) for i in range(len(own))]
     lost = {}
     for n, (d, i) in enumerate(places):
         for e, j in places[:n]:
             run = 0
-            while i + run < len(lines[d]) and j + run < len(lines[e]) and lines[d][i + run] == lines[e][j + run]:
+            while i + run < len(held[d]) and j + run < len(held[e]) and lines[d][held[d][i + run]] == lines[e][held[e][j + run]]:
                 run += 1
-            if sum(len(x.split()) for x in lines[d][i:i + run]) >= least:
-                lost.setdefault(d, set()).update(range(i, i + run))
+            if sum(len(lines[d][k].split()) for k in held[d][i:i + run]) >= least:
+                lost.setdefault(d, set()).update(range(held[d][i], [*held[d], len(lines[d])][i + run]))
     return lost
 
 
 def test_repeated_passages_against_brute_force(documents):
     pick = random.Random(5)
-    pool = ["a b", "c", "", "d e f", "g h i j k l", "m n"]
+    pool = ["a b", "c", "", "d e f", "g h i j k l", "m n", "one line of nine words is long enough here"]
     texts = ["\n".join(pick.choice(pool) for _ in range(pick.randint(1, 14))) for _ in range(40)] + [None, "", "c", "\n".join(["x y z"] * 9)]
-    removed = {r.doc_id: set(r.removed) for r in removed_lines(repeated_passages(documents(texts), min_words=9)).collect()}
-    assert removed == _covered(texts, 9)
+    removed = {r.doc_id: [(a, b) for a, b in r.removed] for r in removed_ranges(repeated_passages(documents(texts), min_words=9)).collect()}
+    assert {d: {k for a, b in ranges for k in range(a, b)} for d, ranges in removed.items()} == _covered(texts, 9)
+    assert all(b < c for ranges in removed.values() for (_, b), (c, _) in zip(ranges, ranges[1:]))
+
+
+def test_long_runs_of_blank_and_equal_lines(documents):
+    passage = " ".join(f"word{i}" for i in range(60))
+    texts = [passage + "\n" * 100_000 + "end", "start\n" + passage + "\n" * 100_000 + "other end", "\n".join(["same line"] * 30_000)]
+    kept = {r.doc_id: r.text for r in drop_repeated_passages(documents(texts)).collect()}
+    assert kept[0] == texts[0] and kept[1] == "start\nother end" and kept[2] == "same line"
+
+
+def test_rows_that_repeat_a_key_lose_their_own_lines(spark):
+    passage = " ".join(f"word{i}" for i in range(60))
+    rows = [(1, "keep this\n" + passage), (1, "and\nthis\n" + passage), (None, passage + "\nlast"), (None, "alone")]
+    kept = drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert [tuple(r) for r in kept] == [rows[0], (1, "and\nthis"), (None, "last"), (None, "alone")]
 
 
 def test_first_copy_stays_and_emptied_documents_go(documents):
