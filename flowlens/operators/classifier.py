@@ -12,10 +12,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowlens.operators.detector import fit_detector, require_rows
 from flowlens.operators.knn import knn_join, knn_vote
 from flowlens.operators.sampling import split_train_test
 from flowlens.operators.scaling import apply_params, minmax_params, require_finite, standard_params
-from flowlens.runtime import cut_lineage
+from flowlens.runtime import broadcast_within, cut_lineage
 from flowlens.schema import MODEL_FEATURES
 
 
@@ -27,13 +28,6 @@ def fit_params(train: DataFrame, features: list[str], scaler: str) -> list[tuple
     raise ValueError(f"scaler must be 'standard' or 'minmax', not {scaler!r}")
 
 
-def require_rows(train: DataFrame, k: int) -> int:
-    n = train.count()
-    if n < k:
-        raise ValueError(f"{n} training rows are fewer than k = {k}")
-    return n
-
-
 def split_rows(balanced: DataFrame, features: list[str], seed: int = 42) -> DataFrame:
     """Balanced rows with ``is_train``, checked finite, kept for reuse."""
     split = cut_lineage(split_train_test(balanced, seed=seed))
@@ -66,6 +60,31 @@ def holdout_predictions(balanced: DataFrame, k: int = 10, seed: int = 42,
     return predictions(split_rows(balanced, features, seed), k, features)
 
 
+def grouped_predictions(train: DataFrame, test: DataFrame, group: str, k: int = 10,
+                        features: list[str] = MODEL_FEATURES) -> DataFrame:
+    """Predict each test row from the training rows of its own ``group``.
+
+    Both sides hold ``row_id``, ``label``, the features and the whole number
+    ``group``; a training row is repeated for each group that it serves, a test
+    row belongs to one.  Every group is standardised by its own training rows,
+    and one neighbour search serves them all.  Returns ``(group, row_id, label,
+    prediction)``; the prediction is NULL where a group has fewer than ``k``
+    training rows.
+    """
+    fitted = train.groupBy(F.col(group).alias("_group")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.array(*[F.avg(c) for c in features]).alias("_means"),
+        F.array(*[F.stddev_pop(c) for c in features]).alias("_spreads")).where(F.col("_rows") >= k)
+    fitted = broadcast_within(cut_lineage(fitted))
+
+    def scaled(rows: DataFrame) -> DataFrame:
+        parts = [(F.col(c).cast("double") - F.col("_means")[i])
+                 / F.when(F.col("_spreads")[i] == 0, 1.0).otherwise(F.col("_spreads")[i]) for i, c in enumerate(features)]
+        return rows.join(fitted, rows[group] == F.col("_group")).withColumn("features", F.array(*parts))
+
+    near = knn_join(scaled(test), scaled(train), k, query_id="row_id", train_id="row_id", within=group)
+    return test.select(group, "row_id", "label").join(knn_vote(near, "row_id"), "row_id", "left")
+
+
 def fit_scorer(train: DataFrame, k: int = 10, features: list[str] = MODEL_FEATURES,
                train_id: str = "row_id") -> Callable[[DataFrame, str], DataFrame]:
     """Fit a standardised classifier on all of ``train``, once.
@@ -73,17 +92,8 @@ def fit_scorer(train: DataFrame, k: int = 10, features: list[str] = MODEL_FEATUR
     The result takes rows with finite features and the name of their identifier
     and returns ``(identifier, prediction)``; it may be called for many batches.
     """
-    train = cut_lineage(train)
-    require_finite(train, features)
-    require_rows(train, k)
-    params = standard_params(train, features)
-    scaled = cut_lineage(apply_params(train, features, params))
-
-    def score(rows: DataFrame, query_id: str) -> DataFrame:
-        near = knn_join(apply_params(rows, features, params), scaled, k, query_id=query_id, train_id=train_id)
-        return knn_vote(near, query_id)
-
-    return score
+    detector = fit_detector(train, k, features, train_id)
+    return lambda rows, query_id: detector.score(rows, query_id, k)
 
 
 def fit_and_score(train: DataFrame, scored: DataFrame, k: int = 10, features: list[str] = MODEL_FEATURES,

@@ -7,21 +7,26 @@ reorder near-equal distances and ties are broken the same way everywhere.
 Two exact strategies, chosen by the size of the training side:
 
 * ``broadcast`` - when the (de-duplicated) training side holds at most
-  ``broadcast_rows`` vectors, it is shipped once to every executor and each
-  query partition computes its top k with NumPy in bounded chunks.
+  ``BROADCAST_ROWS`` vectors and ``BROADCAST_NUMBERS`` coordinates, it is
+  shipped once to every executor and each query partition computes its top k
+  with NumPy in bounded chunks.
 * ``voronoi`` - otherwise training vectors are assigned to their nearest pivot
   (pivots are chosen by a seeded hash, so dense regions get more of them),
   giving cells of bounded expected size.  Round A compares each query with the
   nearest cells that together hold k vectors, which yields an upper bound
-  ``tau`` on its k-th distance.  Round B visits every other cell whose
-  triangle-inequality lower bound ``d(q, pivot) - radius`` does not exceed
-  ``tau``.  No neighbour can be missed.  Work is done per (cell, query block,
+  ``tau`` on its k-th distance.  Round B visits every other cell that may hold
+  a vector within ``tau``: neither ``d(q, pivot) - radius`` nor the query's
+  distance to the plane halfway between its own pivot and the cell's may exceed
+  it.  No neighbour can be missed.  Work is done per (cell, query block,
   training block) group by a NumPy kernel inside ``cogroup().applyInPandas``,
   with hot cells split into blocks of bounded size on both sides.
 
 Before either strategy, identical training vectors are cut to the ``k``
 lowest identities (they are equally distant from every query, so no other copy
 can ever rank), which keeps a repeated flood vector from forming a hot group.
+
+One search can serve many training sets: with ``within``, a query is compared
+with the training rows of its own set only.
 """
 
 from __future__ import annotations
@@ -41,6 +46,7 @@ ship_by_value(sys.modules[__name__])
 
 RANK_SCALE = 1e9
 BROADCAST_ROWS = 20_000
+BROADCAST_NUMBERS = 4_000_000
 CELL_ROWS = 1024
 BLOCK_ROWS = 2048
 MAX_PIVOTS = 16384
@@ -93,7 +99,7 @@ def _local_topk(q_ids, q_vecs, t_ids, t_labels, t_vecs, k):
 
 
 def _dedup_identical(train: DataFrame, k: int) -> DataFrame:
-    w = Window.partitionBy("_vec").orderBy("_tid")
+    w = Window.partitionBy("_set", "_vec").orderBy("_tid")
     return train.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= k).drop("_n")
 
 
@@ -128,6 +134,19 @@ def _merge_topk(pairs: DataFrame, k: int) -> DataFrame:
     return pairs.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= k)
 
 
+def _set_apart(q: DataFrame, t: DataFrame) -> tuple[DataFrame, DataFrame, float]:
+    """Both sides with one more coordinate that keeps sets further apart than any two rows of one set.
+
+    Rows of other sets then rank behind all of a query's own; the third result
+    is a squared distance between the two kinds.
+    """
+    widest = F.max(F.sqrt(F.aggregate("_vec", F.lit(0.0), lambda total, x: total + x * x)))
+    reach = max(side.agg(widest).first()[0] or 0.0 for side in (q, t))
+    apart = 4.0 * (reach + 1.0)
+    q, t = (side.withColumn("_vec", F.concat("_vec", F.array(F.col("_set") * F.lit(apart)))) for side in (q, t))
+    return q, t, apart * apart / 2
+
+
 def _task_count(spark, pairs: int) -> int:
     """Tasks for ``pairs`` distance evaluations: at least one per core, and
     about ``PAIRS_PER_TASK`` pairs each.  The rows are small but the work per
@@ -139,21 +158,21 @@ def _task_count(spark, pairs: int) -> int:
 
 def _broadcast_join(q: DataFrame, t: DataFrame, k: int, n_train: int, schema: T.StructType) -> DataFrame:
     q = q.repartition(_task_count(q.sparkSession, q.count() * n_train), "_qid")
-    rows = t.orderBy("_tid").collect()
+    sets: dict[int, list] = {}
+    for r in t.orderBy("_tid").collect():
+        sets.setdefault(r["_set"], []).append(r)
     sc = q.sparkSession.sparkContext
-    shipped = sc.broadcast((
+    shipped = sc.broadcast({s: (
         np.array([r["_tid"] for r in rows], dtype=object),
         np.array([r["_label"] for r in rows], dtype=object),
         _stack([r["_vec"] for r in rows]),
-    ))
+    ) for s, rows in sets.items()})
 
     def run(batches):
-        t_ids, t_labels, t_vecs = shipped.value
         for b in batches:
-            if len(b) == 0:
-                continue
-            res = _local_topk(b["_qid"].to_numpy(), _stack(b["_vec"]), t_ids, t_labels, t_vecs, k)
-            yield _frame(schema, *res)
+            for s, own in b.groupby("_set"):
+                if s in shipped.value:
+                    yield _frame(schema, *_local_topk(own["_qid"].to_numpy(), _stack(own["_vec"]), *shipped.value[s], k))
 
     return q.mapInPandas(run, schema)
 
@@ -192,6 +211,23 @@ def _pivot_distances(vecs: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.sqrt(_sq_dist(vecs, pivots))
 
 
+def _cells_in_reach(d: np.ndarray, pivots: np.ndarray, radius: np.ndarray, tau2: np.ndarray) -> np.ndarray:
+    """Which cells may hold a vector whose squared distance is at most ``tau2``.
+
+    ``d`` are the queries' distances to the pivots.  A vector of another cell is
+    nearer to that cell's pivot ``p`` than to the query's own pivot ``o``, so it
+    lies beyond the plane between them, which is ``(d(q, p)^2 - d(q, o)^2) /
+    (2 d(o, p))`` away.  All bounds give way a little to rounding.
+    """
+    own = d.argmin(axis=1)
+    lower = d * (1 - 1e-9) - radius[None, :] * (1 + 1e-9)
+    apart = _pivot_distances(pivots[own], pivots)
+    nearest = d[np.arange(len(d)), own][:, None]
+    plane = (d - nearest) * ((d + nearest) / np.maximum(2 * apart, 1e-300)) * (1 - 1e-9) - 1e-12 * (d + nearest)
+    lower = np.maximum(np.maximum(lower, np.where(apart > 0, plane, 0.0)), 0.0)
+    return lower * lower <= tau2[:, None] * (1 + 1e-9) + 1e-6
+
+
 def _voronoi_join(q: DataFrame, t: DataFrame, k: int, n_train: int, schema: T.StructType,
                   seed: int, exact: bool = True) -> DataFrame:
     spark = q.sparkSession
@@ -246,9 +282,7 @@ def _voronoi_join(q: DataFrame, t: DataFrame, k: int, n_train: int, schema: T.St
         pv = piv_b.value
         for b in _row_chunks(batches, chunk_rows):
             d = _pivot_distances(_stack(b["_vec"]), pv)
-            lower = np.maximum(d - radius[None, :] * (1 + 1e-12) - 1e-12, 0.0)
-            tau2 = b["_tau2"].to_numpy(dtype=np.float64)[:, None]
-            near = (lower * lower <= tau2 * (1 + 1e-9) + 1e-6) & (counts[None, :] > 0)
+            near = _cells_in_reach(d, pv, radius, b["_tau2"].to_numpy(dtype=np.float64)) & (counts[None, :] > 0)
             for i, visited in enumerate(_nearest_cells(d, counts, k)):
                 near[i, visited] = False
             pids = [np.nonzero(row)[0].tolist() for row in near]
@@ -262,7 +296,8 @@ def _voronoi_join(q: DataFrame, t: DataFrame, k: int, n_train: int, schema: T.St
 def _cell_topk(q_cells: DataFrame, cells: DataFrame, counts: np.ndarray, k: int,
                schema: T.StructType) -> DataFrame:
     """Local top k per (cell, query block, training block) group."""
-    exploded = reuse(q_cells.select("_qid", "_vec", F.explode("_pids").alias("_pid")))
+    q_cells = reuse(q_cells)  # one row per query; it is copied for its cells only on the way to them
+    exploded = q_cells.select("_qid", "_vec", F.explode("_pids").alias("_pid"))
     q_counts = {r["_pid"]: r["n"] for r in exploded.groupBy("_pid").count().withColumnRenamed("count", "n").collect()}
     n_cells = len(counts)
     t_blocks = [max(1, math.ceil(int(c) / BLOCK_ROWS)) for c in counts]
@@ -296,7 +331,7 @@ def _cell_topk(q_cells: DataFrame, cells: DataFrame, counts: np.ndarray, k: int,
 
 def knn_join(queries: DataFrame, train: DataFrame, k: int, *, query_id: str, train_id: str,
              train_label: str = "label", features: str = "features", strategy: str = "auto",
-             seed: int = 42) -> DataFrame:
+             seed: int = 42, within: str | None = None) -> DataFrame:
     """Each query row's exact ``k`` nearest training rows.
 
     ``queries`` holds ``query_id`` and ``features``; ``train`` holds
@@ -307,23 +342,28 @@ def knn_join(queries: DataFrame, train: DataFrame, k: int, *, query_id: str, tra
     ``strategy``: ``"auto"`` (broadcast when the training side is small, else
     Voronoi cells), ``"broadcast"``, ``"voronoi"``, or ``"approx"`` (the
     nearest cells only: faster, may miss neighbours across a cell boundary).
+
+    ``within`` names a column of whole numbers on both sides: only rows with
+    equal numbers are compared.  Query ids must then be unique over all sets.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    q = queries.select(F.col(query_id).alias("_qid"), F.col(features).cast("array<double>").alias("_vec"))
-    t = train.select(F.col(train_id).alias("_tid"), F.col(train_label).alias("_label"),
+    own_set = F.lit(0) if within is None else F.col(within).cast("int")
+    q = queries.select(F.col(query_id).alias("_qid"), own_set.alias("_set"), F.col(features).cast("array<double>").alias("_vec"))
+    t = train.select(F.col(train_id).alias("_tid"), own_set.alias("_set"), F.col(train_label).alias("_label"),
                      F.col(features).cast("array<double>").alias("_vec"))
     t = reuse(_dedup_identical(t, k))
-    n_train = t.count()
+    size = t.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(F.size("_vec")), F.lit(0)).alias("numbers")).first()
+    small = size["rows"] <= BROADCAST_ROWS and size["numbers"] <= BROADCAST_NUMBERS
     schema = _pair_schema(q.schema["_qid"].dataType, t.schema["_tid"].dataType, t.schema["_label"].dataType)
-    if n_train == 0:
+    if size["rows"] == 0:
         pairs = q.sparkSession.createDataFrame([], schema)
-    elif strategy == "broadcast" or (strategy == "auto" and n_train <= BROADCAST_ROWS):
-        pairs = _broadcast_join(q, t, k, n_train, schema)
-    elif strategy in ("voronoi", "auto"):
-        pairs = _voronoi_join(q, t, k, n_train, schema, seed)
-    elif strategy == "approx":
-        pairs = _voronoi_join(q, t, k, n_train, schema, seed, exact=False)
+    elif strategy == "broadcast" or (strategy == "auto" and small):
+        pairs = _broadcast_join(q, t, k, size["rows"], schema)
+    elif strategy in ("voronoi", "auto", "approx"):
+        q, t, limit2 = (q, t, None) if within is None else _set_apart(q, t)
+        pairs = _voronoi_join(q.drop("_set"), t.drop("_set"), k, size["rows"], schema, seed, exact=strategy != "approx")
+        pairs = pairs if limit2 is None else pairs.where(F.col("_d2") < limit2)
     else:
         raise ValueError(f"unknown strategy {strategy!r}")
     ranked = _merge_topk(pairs, k)
@@ -339,6 +379,24 @@ def knn_vote(neighbors: DataFrame, query_id: str, k: int | None = None) -> DataF
     return nb.groupBy(query_id).agg(F.mode("neighbor_label", True).alias("prediction"))
 
 
+def weighted_vote(neighbors: DataFrame, query_id: str) -> DataFrame:
+    """Vote per query in which a neighbour weighs 1 / distance.
+
+    If any neighbour equals the query, only such neighbours vote.  Totals within
+    a millionth of the largest count as tied, and the lowest label wins.
+    """
+    weight = F.when(F.col("distance") == 0, 1.0).otherwise(1 / F.nullif("distance", F.lit(0.0)))
+    same = F.col("distance") == 0
+    totals = neighbors.groupBy(query_id, "neighbor_label").agg(F.sum(weight).alias("total"), F.count_if(same).alias("same"))
+    totals = totals.groupBy(query_id).agg(F.max("same").alias("_same"), F.collect_list(F.struct("neighbor_label", "total", "same")).alias("_votes"))
+    votes = F.transform("_votes", lambda v: F.struct(v["neighbor_label"].alias("label"),
+                                                     F.when(F.col("_same") > 0, v["same"].cast("double")).otherwise(v["total"]).alias("total")))
+    totals = totals.select(query_id, votes.alias("_votes"))
+    top = F.array_max(F.transform("_votes", lambda v: v["total"]))
+    best = F.filter("_votes", lambda v: v["total"] >= top * (1 - 1e-6))
+    return totals.select(query_id, F.array_min(F.transform(best, lambda v: v["label"])).alias("weighted_prediction"))
+
+
 def vote_ties(neighbors: DataFrame, query_id: str) -> DataFrame:
     """Queries whose vote is tied: top count, tied labels (ascending), winner."""
     counts = neighbors.groupBy(query_id, "neighbor_label").agg(F.count(F.lit(1)).alias("votes"))

@@ -43,6 +43,15 @@ def approx_victim_sources(spark: SparkSession, data_dir: str, log_buckets: int =
         F.count(F.lit(1)).alias("n_flows"))
 
 
+def minute_runs(minutes: DataFrame, gap_seconds: int = EPISODE_GAP_SECONDS) -> DataFrame:
+    """Add ``start`` to distinct ``(dst_ip, minute)`` rows: the first minute of a run
+    in which each minute is at most ``gap_seconds`` after the one before."""
+    w = Window.partitionBy("dst_ip").orderBy("minute")
+    gap = F.unix_seconds("minute") - F.unix_seconds(F.lag("minute").over(w))
+    begins = minutes.withColumn("start", F.when(gap.isNull() | (gap > gap_seconds), F.col("minute")))
+    return begins.withColumn("start", F.last("start", True).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+
+
 def attack_episodes(spark: SparkSession, data_dir: str, gap_seconds: int = EPISODE_GAP_SECONDS) -> DataFrame:
     """Episodes of attack minutes per destination: a new episode starts when
     the next attack minute is more than ``gap_seconds`` after the previous.
@@ -52,12 +61,7 @@ def attack_episodes(spark: SparkSession, data_dir: str, gap_seconds: int = EPISO
     """
     a = attack_flows(spark, data_dir)
     minutes = a.groupBy("dst_ip", "minute").agg(F.count(F.lit(1)).alias("n_flows"))
-    w = Window.partitionBy("dst_ip").orderBy("minute")
-    gap = F.unix_seconds("minute") - F.unix_seconds(F.lag("minute").over(w))
-    starts = minutes.withColumn("_new", F.when(gap.isNull() | (gap > gap_seconds), 1).otherwise(0))
-    numbered = starts.withColumn("_episode", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    first = Window.partitionBy("dst_ip", "_episode")
-    episodes = numbered.withColumn("start", F.min("minute").over(first)).select("dst_ip", "minute", "start", "n_flows")
+    episodes = minute_runs(minutes, gap_seconds)
     per_episode = episodes.groupBy("dst_ip", "start").agg(
         (F.max("minute") + F.expr("INTERVAL 1 MINUTE")).alias("end"),
         F.count(F.lit(1)).alias("n_minutes"), F.sum("n_flows").alias("n_flows"))

@@ -54,6 +54,17 @@ def broadcast_within(df: DataFrame, max_bytes: int = 32_000_000) -> DataFrame:
     return F.broadcast(df) if size <= max_bytes else df
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to ``path`` to its end."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
+def warehouse_path(spark: SparkSession, name: str) -> str:
+    """Where a job keeps its table ``name``: below ``spark.sql.warehouse.dir``, which later sessions share."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir')}/{name}"
+
+
 def ship_by_value(module: ModuleType) -> None:
     """Pickle a module's functions by value when they run in Python workers,
     so executors need not have this package installed."""

@@ -134,3 +134,52 @@ def test_sweep_and_folds_agree_with_the_classifier(spark, sf001):
     folds = models.knn_cross_validation(spark, sf001).collect()
     assert sorted(r.fold for r in folds) == [0, 1, 2, 3, 4]
     assert sum(r.n for r in folds) == balanced_summaries(spark, sf001).count()
+
+
+@pytest.mark.parametrize("strategy", ["broadcast", "voronoi"])
+def test_sets_are_searched_apart(spark, clustered, strategy, monkeypatch):
+    monkeypatch.setattr(knn_mod, "CELL_ROWS", 64)
+    q, t = clustered
+    qdf, tdf = frames(spark, q, t)
+    # set 2 has no training rows, set 3 fewer than k, and its rows are repeated from set 0
+    qdf = qdf.withColumn("part", (F.col("qid") % 4).cast("int"))
+    tdf = tdf.withColumn("part", (F.col("tid") % 2).cast("int")).unionByName(tdf.where("tid < 3").withColumn("part", F.lit(3)))
+    got = {}
+    rows = knn_join(qdf, tdf, 10, query_id="qid", train_id="tid", strategy=strategy, within="part")
+    for r in rows.orderBy("qid", "rank").collect():
+        got.setdefault(r.qid, []).append((r.neighbor_id, r.neighbor_label))
+    expected = {}
+    for part, own in ((0, [x for x in t if x[0] % 2 == 0]), (1, [x for x in t if x[0] % 2]), (3, [x for x in t if x[0] < 3])):
+        expected |= brute([x for x in q if x[0] % 4 == part], own, 10)
+    assert got == expected
+
+
+def test_planes_between_pivots_spare_comparisons_on_skewed_data():
+    rng = np.random.default_rng(5)
+    # a dense flood beside thin traffic that stretches far along one feature
+    vectors = np.concatenate([rng.normal(0, 0.02, (6000, 4)), rng.normal(0, 1, (3000, 4)) * [60, 1, 1, 1]])
+    queries = vectors[::30] + rng.normal(0, 0.01, (300, 4))
+    pivots = vectors[rng.choice(len(vectors), 90, replace=False)]
+    cell_distance = knn_mod._pivot_distances(vectors, pivots)
+    cell = cell_distance.argmin(axis=1)
+    counts = np.bincount(cell, minlength=len(pivots))
+    radius = np.array([cell_distance[cell == c, c].max(initial=0) for c in range(len(pivots))])
+    distance = knn_mod._sq_dist(queries, vectors)
+    tau2 = np.sort(distance, axis=1)[:, 9]
+    d = knn_mod._pivot_distances(queries, pivots)
+    near = knn_mod._cells_in_reach(d, pivots, radius, tau2)
+    for q in range(len(queries)):
+        assert near[q, cell[distance[q] <= tau2[q]]].all()
+    by_radius = np.maximum(d - radius, 0) ** 2 <= tau2[:, None]
+    compared, compared_by_radius = (near * counts).sum(), (by_radius * counts).sum()
+    assert compared < 0.7 * compared_by_radius
+
+
+def test_weighted_vote(spark):
+    shape = "qid bigint, neighbor_id bigint, neighbor_label string, distance double, rank int"
+    votes = {0: [("b", 1.0), ("b", 1.0), ("a", 0.4)],       # one near neighbour outweighs two
+             1: [("b", 0.0), ("a", 1e-9), ("a", 1e-9)],     # an equal vector silences the others
+             2: [("b", 0.5), ("a", 0.5 * (1 + 1e-8))],      # as good as tied
+             3: [("b", 0.0), ("a", 0.0), ("a", 0.0)]}
+    nb = spark.createDataFrame([(q, i, lab, d, i + 1) for q, v in votes.items() for i, (lab, d) in enumerate(v)], shape)
+    assert {r.qid: r.weighted_prediction for r in knn_mod.weighted_vote(nb, "qid").collect()} == {0: "a", 1: "b", 2: "a", 3: "a"}
