@@ -42,10 +42,10 @@ SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def load_encoding(ranks: bytes) -> tiktoken.Encoding:
-    """A byte-pair encoding from the lines of its rank file."""
+def load_encoding(ranks: bytes, special: dict[str, int]) -> tiktoken.Encoding:
+    """A byte-pair encoding from the lines of its rank file; ``special`` texts have ids of their own."""
     pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, special_tokens={}, mergeable_ranks={base64.b64decode(t): int(r) for t, r in pairs})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, special_tokens=special, mergeable_ranks={base64.b64decode(t): int(r) for t, r in pairs})
 
 
 def _slots(hashes: np.ndarray) -> np.ndarray:
@@ -108,19 +108,32 @@ def shared_word(text: Column, held: np.ndarray) -> Column:
     return of(text)
 
 
+def _held_words(texts: list[bytes]) -> tuple[np.ndarray, ...]:
+    """Every pair of a word and a text that holds it, by word, with its count; and the words of each text."""
+    table, pairs, times, lengths, seen = powers(CHUNK_BYTES + 2), [], [], [], 0
+    for chunk in chunks(texts):
+        hashes, owners = _word_table(chunk, table)
+        pair, count = np.unique(_slots(hashes) * len(texts) + owners + seen, return_counts=True)
+        pairs.append(pair)
+        times.append(count.astype(np.float32))
+        lengths.append(np.bincount(owners, minlength=len(chunk)))
+        seen += len(chunk)
+    pairs, times = np.concatenate(pairs), np.concatenate(times)
+    order = np.argsort(pairs)
+    term, text = np.divmod(pairs[order], len(texts))
+    return term.astype(np.int32), text.astype(np.int32), times[order], np.concatenate(lengths)
+
+
 class Index:
     """BM25 over the texts of one shard."""
 
     def __init__(self, texts: list[bytes], rarity: np.ndarray, mean_words: float):
-        hashes, owners = _word_table(texts, powers(CHUNK_BYTES + 2))
         self.size = len(texts)
-        pairs, times = np.unique(_slots(hashes) * self.size + owners, return_counts=True)
-        term, self.text = np.divmod(pairs, self.size)
-        length = np.bincount(owners, minlength=self.size) / max(mean_words, 1)
-        norm = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * length)
-        self.weight = rarity[term] * times * (SATURATION + 1) / (times + norm[self.text])
+        term, self.text, times, length = _held_words(texts)
+        norm = (SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * length / max(mean_words, 1))).astype(np.float32)
+        self.weight = rarity[term] * times * np.float32(SATURATION + 1) / (times + norm[self.text])
         holders = np.bincount(term, minlength=SLOTS)
-        self.begin = np.concatenate([[0], np.cumsum(holders)])
+        self.begin = np.concatenate([[0], np.cumsum(holders)]).astype(np.int32)
         # Words that many texts hold are weighed in one product of a small matrix, the others by their holders.
         frequent = holders * DENSE_SHARE > self.size
         often = frequent[term]
@@ -165,7 +178,7 @@ def order_texts(lengths: list[int], index: Index, window: int) -> list[int]:
 
 
 def _pack(keys: list, texts: list[str], encoding: tiktoken.Encoding, statistics: tuple, window: int, sequence: int) -> pd.DataFrame:
-    tokens = [np.array([*encoding.encode_ordinary(t), END_ID], "<u4") for t in texts]
+    tokens = [np.array([*encoding.encode(t, allowed_special="all"), END_ID], "<u4") for t in texts]
     index = Index([t.encode() for t in texts], *statistics)
     rows, at = [], 0
     for k in order_texts([len(t) for t in tokens], index, window):
@@ -178,7 +191,7 @@ def _pack(keys: list, texts: list[str], encoding: tiktoken.Encoding, statistics:
     return pd.DataFrame(rows, columns=["key", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
 
-def pack_documents(documents: DataFrame, ranks: bytes, key: str = "doc_id", text: str = "text", window: int = WINDOW,
+def pack_documents(documents: DataFrame, ranks: bytes, special: dict[str, int], key: str = "doc_id", text: str = "text", window: int = WINDOW,
                    shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """``(key, start, length, ids, doc_tokens, sequence_id, offset)``, one row per piece of a document.
 
@@ -186,12 +199,13 @@ def pack_documents(documents: DataFrame, ranks: bytes, key: str = "doc_id", text
     ``start`` how many tokens of the document come before them and ``offset``
     their place in the sequence. Each document ends with id 1; a null or empty
     text is that id alone. Every token is in exactly one piece, and rows that
-    repeat a key are packed as often as they occur.
+    repeat a key are packed as often as they occur. A text that holds one of the
+    ``special`` texts gets its id there.
     """
     held, *statistics = word_statistics(documents, text)
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding, keys, texts, size = load_encoding(ranks), [], [], 0
+        encoding, keys, texts, size = load_encoding(ranks, special), [], [], 0
         sequence = TaskContext.get().partitionId() << 40
         for batch in batches:
             for one, content in zip(batch["key"], batch["text"]):

@@ -6,6 +6,7 @@ operator to the whole table and returns its result as a flat digest.
 
 from __future__ import annotations
 
+import json
 import os
 from pathlib import Path
 
@@ -120,8 +121,9 @@ def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 def packed(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pieces of documents packed by the byte-pair ranks in a folder, by default the one in ``TOKENIZER_DIR``."""
-    ranks = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken").read_bytes()
-    pieces = packing.pack_documents(documents, ranks)
+    folder = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"])
+    special = {t["content"]: t["id"] for t in json.loads((folder / "byte_bpe_50k.json").read_text())["added_tokens"]}
+    pieces = packing.pack_documents(documents, (folder / "byte_bpe_50k.tiktoken").read_bytes(), special)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 
 #: Document bytes hashed at once; a longer document is hashed alone.
-CHUNK_BYTES = 1_000_000
+CHUNK_BYTES = 250_000
 
 #: Bytes of words as they are, A-Z in lower case, all others as 0.
 WORD_BYTES = np.array([b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 0 for b in range(256)], np.uint8)
