@@ -35,10 +35,13 @@ class Detector:
     params: list[tuple[float, float]]
     training: DataFrame
 
+    def neighbours(self, rows: DataFrame, query_id: str, k: int = 10) -> DataFrame:
+        """The ``k`` nearest training rows of rows whose features are finite."""
+        return knn_join(apply_params(rows, self.names, self.params), self.training, k, query_id=query_id, train_id="row_id")
+
     def score(self, rows: DataFrame, query_id: str, k: int = 10) -> DataFrame:
         """``(query_id, prediction)`` for rows whose features are finite."""
-        near = knn_join(apply_params(rows, self.names, self.params), self.training, k, query_id=query_id, train_id="row_id")
-        return knn_vote(near, query_id)
+        return knn_vote(self.neighbours(rows, query_id, k), query_id)
 
 
 def fit_detector(train: DataFrame, k: int = 10, features: list[str] = MODEL_FEATURES, train_id: str = "row_id") -> Detector:

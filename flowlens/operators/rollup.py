@@ -41,15 +41,8 @@ def rollup_flows(projected: DataFrame, keys: list[str] | None = None) -> DataFra
     return projected.groupBy(*keys).agg(*rollup_measures())
 
 
-def rollup_partial_state(projected: DataFrame, keys: list[str]) -> DataFrame:
-    """Mergeable sums behind the nine measures, for incremental maintenance.
-
-    Every column is a sum or a count, so states of disjoint flow sets add up.
-    """
-    return projected.groupBy(*keys).agg(*partial_columns())
-
-
 def partial_columns() -> list[Column]:
+    """Sums and counts behind the nine measures; those of separate flows add up."""
     return [
         F.sum("flow_duration").alias("duration_sum"),
         F.sum("tot_fwd_pkts").alias("fwd_pkts_sum"),

@@ -9,11 +9,12 @@ from flowlens.operators.deliveries import current_summaries
 from flowlens.operators.projection import labelled, project_flows
 from flowlens.operators.rollup import rollup_flows
 from flowlens.operators.sampling import balance_classes
+from flowlens.schema import FLOW_SCHEMA
 from flowlens.sources.tables import read_table
 
 
 def flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "flow_records")
+    return read_table(spark, data_dir, "flow_records", FLOW_SCHEMA)
 
 
 def summaries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,15 +6,18 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from flowlens.functions.numbers import read_number
 from flowlens.functions.time import minute_bucket, parse_flow_time, utc_day
 from flowlens.operators.cleaning import finite_rows
 from flowlens.operators.projection import labelled, project_flows as project
+from flowlens.operators.ranking import running_total
 from flowlens.operators.rollup import rollup_flows as rollup
 from flowlens.operators.sampling import class_counts
 from flowlens.plans.common import flow_rollup, flows
-from flowlens.schema import ATTACK_LABEL, FLOW_COLUMNS, MEASURES, ROLLUP_KEYS
+from flowlens.runtime import cut_lineage
+from flowlens.schema import ATTACK_LABEL, FLOW_COLUMNS, FLOW_SCHEMA, MEASURES, NOT_NUMERIC, ROLLUP_KEYS
 
 
 def project_flows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,6 +141,30 @@ def flow_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return class_counts(r.where(finite_rows(r, ROLLUP_KEYS + MEASURES)))
 
 
+def rank_flow_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each numeric flow column alone tells attacks from other traffic.
+
+    ``auc`` is the chance that an attack flow has the larger value than another
+    flow, equal values counting half. Flows are counted per column, value and
+    side first; running totals over the values then count the pairs, so a column
+    of many values is spread over many tasks.
+    """
+    df = flows(spark, data_dir).where(F.col("label").isNotNull())
+    values = [F.struct(F.lit(f.name).alias("feature"), (read_number(F.col(f.name)) if f.dataType == StringType() else F.col(f.name).cast("double")).alias("value"))
+              for f in FLOW_SCHEMA if f.name not in NOT_NUMERIC]
+    attack = F.count_if(F.col("label") == ATTACK_LABEL).cast("long")
+    sides = (df.select("label", F.explode(F.array(*values)).alias("v")).select("label", "v.*")
+             .where(F.col("value").isNotNull() & ~F.isnan("value"))
+             .groupBy("feature", "value").agg(attack.alias("attack"), (F.count(F.lit(1)) - attack).alias("other")))
+    ranked = running_total(cut_lineage(sides), ["feature", "value"], "other", "smaller")
+    larger = F.sum(F.col("attack").cast("double") * (F.col("smaller") + F.col("other") / 2)) - F.sum("attack").cast("double") * F.min("smaller")
+    scores = ranked.groupBy("feature").agg(F.sum("attack").alias("n_attack"), F.sum("other").alias("n_other"), larger.alias("larger"))
+    names = spark.createDataFrame([(f.name,) for f in FLOW_SCHEMA if f.name not in NOT_NUMERIC], "feature string")
+    auc = F.try_divide("larger", F.col("n_attack").cast("double") * F.col("n_other"))
+    return (names.join(scores, "feature", "left").na.fill(0, ["n_attack", "n_other"])
+            .select("feature", "n_attack", "n_other", auc.alias("auc"), F.abs(2 * auc - 1).alias("separation")))
+
+
 def write_minute_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the rollup as a day-partitioned table and return what was written.
 

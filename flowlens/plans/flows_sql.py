@@ -5,6 +5,10 @@ times and numbers the same way the library does."""
 
 from __future__ import annotations
 
+from pyspark.sql.types import StringType
+
+from flowlens.schema import FLOW_SCHEMA, NOT_NUMERIC
+
 # Day-first flow time text: with an AM/PM marker (12-hour clock) or without
 # (24-hour clock).
 RE_MARKER = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{1,2}):(\d{1,2}) ([AaPp][Mm])\z"
@@ -144,3 +148,19 @@ FLOW_CLASS_COUNTS_SQL = (
     f"CAST(count_if(label <> 'ddos') AS BIGINT) AS n_other FROM r WHERE {FINITE_ROLLUP}")
 
 WRITE_MINUTE_ROLLUP_SQL = ROLLUP_FLOWS_SQL
+
+_NUMERIC = [f for f in FLOW_SCHEMA if f.name not in NOT_NUMERIC]
+_VALUES = " UNION ALL ".join(
+    f"SELECT '{f.name}' AS feature, label = 'ddos' AS attack, {number_expr(f.name) if f.dataType == StringType() else f'CAST({f.name} AS DOUBLE)'} AS v "
+    f"FROM flow_records WHERE label IS NOT NULL" for f in _NUMERIC)
+RANK_FLOW_FEATURES_SQL = f"""
+WITH v AS (SELECT * FROM ({_VALUES}) WHERE v IS NOT NULL AND NOT isnan(v)),
+r AS (SELECT feature, attack, rank() OVER w + (count(*) OVER (PARTITION BY feature, v) - 1) / 2 AS place
+      FROM v WINDOW w AS (PARTITION BY feature ORDER BY v)),
+s AS (SELECT feature, count(*) FILTER (WHERE attack) AS a, count(*) FILTER (WHERE NOT attack) AS o, sum(place) FILTER (WHERE attack) AS places
+      FROM r GROUP BY feature),
+u AS (SELECT feature, coalesce(a, 0) AS n_attack, coalesce(o, 0) AS n_other,
+             CASE WHEN a > 0 AND o > 0 THEN (places - a * (a + 1) / 2) / (CAST(a AS DOUBLE) * o) END AS auc
+      FROM (SELECT unnest({[f.name for f in _NUMERIC]}) AS feature) LEFT JOIN s USING (feature))
+SELECT *, abs(2 * auc - 1) AS separation FROM u
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -166,9 +168,11 @@ def cross_sensor_accuracy(spark: SparkSession, data_dir: str, count: int | None
     return accuracy(test.select("row_id", "label").join(pred, "row_id"))
 
 
-def label_minutes(groups: DataFrame, detector: Detector) -> DataFrame:
-    """Add ``prediction`` to host-pair minutes; NULL where a feature is missing
-    or not finite.  ``groups`` must hold each (source, destination, minute) once."""
+def label_minutes(groups: DataFrame, detector: Detector,
+                  vote: Callable[[DataFrame, str], DataFrame] = knn_vote) -> DataFrame:
+    """Add ``prediction``, or what else ``vote`` makes of the neighbours, to
+    host-pair minutes; NULL where a feature is missing or not finite.  ``groups``
+    must hold each (source, destination, minute) once."""
     key = F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit(NULL_TOKEN))
                              for c in ("src_ip", "dst_ip")],
                       F.coalesce(F.unix_seconds("minute").cast("string"), F.lit(NULL_TOKEN)))
@@ -176,7 +180,7 @@ def label_minutes(groups: DataFrame, detector: Detector) -> DataFrame:
     ok = F.lit(True)
     for c in detector.names:
         ok = ok & is_finite(F.col(c).cast("double"))
-    return groups.join(detector.score(groups.where(ok), "group_id"), "group_id", "left").drop("group_id")
+    return groups.join(vote(detector.neighbours(groups.where(ok), "group_id"), "group_id"), "group_id", "left").drop("group_id")
 
 
 def score_unlabelled_minutes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowlens.functions.time import utc_day
 from flowlens.operators import cleaning, deliveries, sampling, scaling
 from flowlens.operators.cleaning import finite_rows
 from flowlens.plans.common import balanced_summaries, current_labelled, summaries
+from flowlens.runtime import warehouse_path
 from flowlens.schema import ATTACK_LABEL, IDENTIFIERS, MEASURES, MODEL_FEATURES, ROLLUP_KEYS
+from flowlens.streaming.incremental import upsert_summaries
 
 
 def replace_infinite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,8 +36,17 @@ def clean_rollup_keep_infinite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_pair_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current summary per key: the latest delivery wins."""
-    return deliveries.current_summaries(summaries(spark, data_dir))
+    """The current summary per key: the latest delivery wins.
+
+    Each day's deliveries are put into the table ``current_pair_minutes`` of the
+    warehouse, which is built anew and returned as read back.
+    """
+    delivered, table = summaries(spark, data_dir), warehouse_path(spark, "current_pair_minutes")
+    day = F.unix_date(utc_day(F.col("delivered_at")))
+    days = sorted(r[0] for r in delivered.select(day).distinct().collect()) or [0]  # one row per day
+    for one in days:
+        current = upsert_summaries(delivered.where(day == one), table, anew=one == days[0])
+    return current
 
 
 def pair_minute_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

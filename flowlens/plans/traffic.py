@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flowlens.functions.time import utc_day
 from flowlens.operators.projection import project_flows
 from flowlens.plans.common import flows
 from flowlens.runtime import reuse
@@ -134,6 +135,48 @@ def suspect_labels(spark: SparkSession, data_dir: str) -> DataFrame:
             .select(*pair, "label", F.col("n").alias("n_suspect"), "n_attack"))
 
 
+def blocklist_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the attack and other flows of sources that attacked on an earlier
+    day: what a blocklist of known attackers would have stopped and lost."""
+    p = project_flows(flows(spark, data_dir)).where(F.col("minute").isNotNull())
+    attack = F.count_if(F.col("label") == ATTACK_LABEL).cast("long")
+    sent = reuse(p.groupBy(utc_day(F.col("minute")).alias("day"), "src_ip")
+                 .agg(attack.alias("n_attack"), (F.count(F.lit(1)) - attack).alias("n_other")))
+    first = sent.where((F.col("n_attack") > 0) & F.col("src_ip").isNotNull()).groupBy("src_ip").agg(F.min("day").alias("first"))
+    known = F.col("first") < F.col("day")
+    days = sent.join(first, "src_ip", "left").groupBy("day").agg(
+        F.count_if(F.col("first") == F.col("day")).alias("new"),
+        F.sum("n_attack").alias("n_attack"), F.coalesce(F.sum(F.when(known, F.col("n_attack"))), F.lit(0)).alias("n_attack_stopped"),
+        F.sum("n_other").alias("n_other"), F.coalesce(F.sum(F.when(known, F.col("n_other"))), F.lit(0)).alias("n_other_lost"))
+    earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)  # one row per day
+    blocked = F.coalesce(F.sum("new").over(earlier), F.lit(0)).alias("n_blocked")
+    return days.select("day", blocked, "n_attack", "n_attack_stopped", "n_other", "n_other_lost")
+
+
+def attack_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ordinary traffic of each attacked destination: flows per minute and the
+    share answered, during the attack and in the quiet minutes of the hour before."""
+    episodes = reuse(attack_episodes(spark, data_dir).select("dst_ip", "start", "end"))
+    during = _episode_minutes(episodes)
+    minute = F.expr("INTERVAL 1 MINUTE")
+    hour = F.sequence(F.col("start") - F.expr("INTERVAL 1 HOUR"), F.col("start") - minute, minute)
+    quiet = (episodes.select("dst_ip", "start", F.explode(hour).alias("minute"))
+             .join(during.select("dst_ip", "minute"), ["dst_ip", "minute"], "left_anti"))
+    grid = during.withColumn("attacked", F.lit(True)).unionByName(quiet.withColumn("attacked", F.lit(False)))
+    p = project_flows(flows(spark, data_dir)).where(F.col("dst_ip").isNotNull() & F.col("minute").isNotNull())
+    ordinary = p.where(~F.col("label").eqNullSafe(ATTACK_LABEL)).groupBy("dst_ip", "minute").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("tot_bwd_pkts") > 0).alias("answered"))
+    attacked = F.col("attacked")
+    sums = grid.join(ordinary, ["dst_ip", "minute"], "left").groupBy("dst_ip", "start").agg(
+        F.count_if(~attacked).cast("long").alias("n_quiet_minutes"), F.count_if(attacked).alias("n_minutes"),
+        *[F.coalesce(F.sum(F.when(side, F.col(c))), F.lit(0)).alias(f"{c}_{name}")
+          for c in ("n", "answered") for name, side in (("before", ~attacked), ("during", attacked))])
+    return episodes.join(sums, ["dst_ip", "start"]).select(
+        "dst_ip", "start", "end", "n_quiet_minutes",
+        F.try_divide("n_before", "n_quiet_minutes").alias("flows_before"), F.try_divide("n_during", "n_minutes").alias("flows_during"),
+        F.try_divide("answered_before", "n_before").alias("answered_before"), F.try_divide("answered_during", "n_during").alias("answered_during"))
+
+
 def minute_traffic_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attack and other flows and packets for every minute of the capture,
     zeros included, two rows per minute."""

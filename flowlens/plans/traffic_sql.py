@@ -106,3 +106,28 @@ SELECT f.dst_ip, f.episode_start, f.src_ip, f.label, count(*) AS n_suspect, any_
 FROM f JOIN a ON f.dst_ip = a.dst_ip AND f.episode_start = a.episode_start AND f.src_ip = a.src_ip
 WHERE f.label IS DISTINCT FROM 'ddos' GROUP BY ALL
 """
+
+BLOCKLIST_BACKTEST_SQL = f"""
+WITH p AS (SELECT CAST(minute AS DATE) AS day, src_ip, coalesce(label = 'ddos', false) AS attack
+           FROM ({projected('auto')}) WHERE minute IS NOT NULL),
+f AS (SELECT src_ip, min(day) AS first FROM p WHERE attack AND src_ip IS NOT NULL GROUP BY src_ip)
+SELECT day, (SELECT count(*) FROM f WHERE f.first < p.day) AS n_blocked, count(*) FILTER (WHERE attack) AS n_attack,
+       count(*) FILTER (WHERE attack AND first < day) AS n_attack_stopped, count(*) FILTER (WHERE NOT attack) AS n_other,
+       count(*) FILTER (WHERE NOT attack AND first < day) AS n_other_lost
+FROM p LEFT JOIN f USING (src_ip) GROUP BY day
+"""
+
+ATTACK_IMPACT_SQL = f"""
+WITH e AS (SELECT dst_ip, start, "end" FROM ({ATTACK_EPISODES_SQL})),
+o AS (SELECT dst_ip, minute, coalesce(tot_bwd_pkts > 0, false) AS answered FROM ({projected('auto')})
+      WHERE minute IS NOT NULL AND label IS DISTINCT FROM 'ddos'),
+h AS (SELECT dst_ip, start, start - to_minutes(CAST(i AS INT)) AS minute FROM e, range(1, 61) r(i)),
+q AS (SELECT * FROM h WHERE NOT EXISTS (SELECT 1 FROM e WHERE e.dst_ip = h.dst_ip AND h.minute >= e.start AND h.minute < e."end")),
+b AS (SELECT q.dst_ip, q.start, count(DISTINCT q.minute) AS n_quiet, count(o.minute) AS n, count(*) FILTER (WHERE answered) AS a
+      FROM q LEFT JOIN o ON o.dst_ip = q.dst_ip AND o.minute = q.minute GROUP BY ALL),
+d AS (SELECT e.dst_ip, e.start, e."end", count(o.minute) AS n, count(*) FILTER (WHERE answered) AS a
+      FROM e LEFT JOIN o ON o.dst_ip = e.dst_ip AND o.minute >= e.start AND o.minute < e."end" GROUP BY ALL)
+SELECT d.dst_ip, d.start, d."end", coalesce(n_quiet, 0) AS n_quiet_minutes, b.n / nullif(n_quiet, 0) AS flows_before,
+       d.n / (epoch(d."end" - d.start) / 60) AS flows_during, b.a / nullif(b.n, 0) AS answered_before, d.a / nullif(d.n, 0) AS answered_during
+FROM d LEFT JOIN b USING (dst_ip, start)
+"""

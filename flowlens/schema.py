@@ -48,6 +48,9 @@ def _flow_type(name: str) -> T.DataType:
 
 FLOW_SCHEMA = T.StructType([T.StructField(c, _flow_type(c), True) for c in FLOW_COLUMNS])
 
+# Flow columns that name something rather than measure it.
+NOT_NUMERIC = ["unnamed_0", "flow_id", "src_ip", "src_port", "dst_ip", "dst_port", "protocol", "timestamp", "label"]
+
 # The label value that marks flood traffic; compared as exact text.
 ATTACK_LABEL = "ddos"
 

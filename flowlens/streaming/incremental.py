@@ -1,148 +1,83 @@
-"""Keeping the stored minute rollup current, batch by batch.
-
-Every measure is kept as a mergeable partial state (sums and counts), so a
-batch's groups merge into the stored table by key: a key seen before gets
-updated measures, a new key is inserted, and late flows still update old
-minutes.  Each batch writes new versions of the days it touches, then a
-manifest naming the version of every day, and then records its id in a log;
-a restart resumes after the last recorded batch, and re-running a recorded
-batch is refused, so nothing is counted twice.
+"""Stored tables that grow batch by batch.
+
+A table is partitioned by UTC day, and a batch rewrites only the days that its
+rows fall on: their stored rows and the new ones are merged, kept aside, and put
+in place of the old partition.
+
+The minute rollup is stored as sums and counts that add up. Adding a batch twice
+would count it twice, so every row also keeps the latest batch that it holds.
+A day is replaced as a whole, so the latest batch among its rows tells which
+flows it still lacks, and a run that stopped between two days is simply redone.
 """
 
 from __future__ import annotations
 
-import os
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.functions.time import minute_bucket, parse_flow_time, utc_day
 from flowlens.functions.numbers import size_ratio
+from flowlens.functions.time import minute_bucket, parse_flow_time, utc_day
+from flowlens.operators.deliveries import current_summaries
 from flowlens.operators.rollup import finish_partial, merge_partial_columns, partial_columns
-from flowlens.schema import MEASURES, ROLLUP_KEYS
-from flowlens.sources.csv_lines import accepted_flows, first_deliveries
-
-
-def projected_batch(flows: DataFrame) -> DataFrame:
-    t = parse_flow_time(F.col("timestamp"), "auto")
-    return flows.where(F.col("label").isNotNull()).select(
-        "src_ip", "dst_ip", minute_bucket(t).alias("minute"), "label", "flow_duration", "tot_fwd_pkts",
-        "tot_bwd_pkts", "idle_mean", "flow_byts_s",
-        size_ratio(F.col("fwd_pkt_len_mean"), F.col("bwd_pkt_len_mean")).alias("size_ratio"))
-
-
-def merged_rollup(lines: DataFrame) -> DataFrame:
-    """The stored rollup after every batch has been merged: per-batch partial
-    states summed per key, then finished into the nine measures."""
-    flows = accepted_flows(lines, ["arrived_at"])
-    t = parse_flow_time(F.col("timestamp"), "auto")
-    p = flows.where(F.col("label").isNotNull()).select(
-        "arrived_at", "src_ip", "dst_ip", minute_bucket(t).alias("minute"), "label", "flow_duration",
-        "tot_fwd_pkts", "tot_bwd_pkts", "idle_mean", "flow_byts_s",
-        size_ratio(F.col("fwd_pkt_len_mean"), F.col("bwd_pkt_len_mean")).alias("size_ratio"))
-    per_batch = p.groupBy("arrived_at", *ROLLUP_KEYS).agg(*partial_columns())
-    merged = per_batch.groupBy(*ROLLUP_KEYS).agg(*merge_partial_columns())
-    return finish_partial(merged, ROLLUP_KEYS)
-
-
-def _day() -> Column:
-    """The storage day of a state row; flows whose time could not be read share one."""
-    return F.coalesce(utc_day(F.col("minute")).cast("string"), F.lit("unknown"))
-
-
-class IncrementalMinuteRollup:
-    """The stored rollup in ``table_dir``, maintained one arrival batch at a time.
-
-    The partial state is stored by UTC day, one version per day: a batch
-    rewrites only the days its flows fall on (old rows of those days merged
-    with the batch's groups) into ``state/v=<batch>/day=<day>``, and a small
-    manifest (one row per day) names the version that holds each day.  Per-batch
-    cost grows with the days a batch touches, not with the stored table.  The
-    files already merged are kept append-only, one folder per batch.
+from flowlens.runtime import cut_lineage, is_written
+from flowlens.schema import ROLLUP_KEYS
+from flowlens.sources.csv_lines import accepted_flows
+
+#: The partition of rows whose minute could not be read.
+NO_DAY = -1
+
+
+def _day(minute: str = "minute") -> Column:
+    return F.coalesce(F.unix_date(utc_day(F.col(minute))), F.lit(NO_DAY))
+
+
+def merge_days(rows: DataFrame, table: str, merge: Callable[[DataFrame], DataFrame], anew: bool = False) -> DataFrame:
+    """Merge ``rows``, which hold ``day``, into the table, rewriting their days only, and return the table.
+
+    With ``anew`` they replace all that the table held.
+    """
+    spark = rows.sparkSession
+    anew = anew or not is_written(spark, table)
+    if not anew:
+        days = [r.day for r in rows.select("day").distinct().collect()]  # one row per day of the batch
+        rows = rows.unionByName(spark.read.schema(rows.schema).parquet(table).where(F.col("day").isin(days)))
+    merged = cut_lineage(merge(rows))
+    replaced = "static" if anew else "dynamic"
+    merged.write.mode("overwrite").option("partitionOverwriteMode", replaced).partitionBy("day").parquet(table)
+    return spark.read.schema(merged.schema).parquet(table)
+
+
+def upsert_summaries(deliveries: DataFrame, table: str, anew: bool = False) -> DataFrame:
+    """Put delivered summaries into the stored current ones: per key, the latest delivery stays.
+
+    Deliveries may come in any number of runs, and again.
     """
+    return merge_days(deliveries.withColumn("day", _day()), table, current_summaries, anew).drop("day")
 
-    def __init__(self, spark: SparkSession, table_dir: str):
-        self.spark = spark
-        self.table_dir = table_dir
-        self.log_dir = os.path.join(table_dir, "_batches")
-        self.state_dir = os.path.join(table_dir, "state")
-        self.files_dir = os.path.join(table_dir, "files")
-
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        return jvm, jvm.org.apache.hadoop.fs.Path(self.table_dir).getFileSystem(conf)
-
-    def processed(self) -> list[int]:
-        """Batch ids recorded as merged, in order."""
-        jvm, fs = self._fs()
-        log = jvm.org.apache.hadoop.fs.Path(self.log_dir)
-        if not fs.exists(log):
-            return []
-        return sorted(int(s.getPath().getName()) for s in fs.listStatus(log) if s.getPath().getName().isdigit())
-
-    def _record(self, batch_id: int) -> None:
-        jvm, fs = self._fs()
-        fs.create(jvm.org.apache.hadoop.fs.Path(self.log_dir, str(batch_id)), True).close()
-
-    def _manifest(self, batch_id: int) -> dict[str, int]:
-        """Day (``yyyy-MM-dd``) to the batch whose folder holds that day's state."""
-        rows = self.spark.read.parquet(os.path.join(self.table_dir, f"manifest={batch_id:012d}")).collect()
-        return {r.day: r.version for r in rows}
-
-    def _read_days(self, manifest: dict[str, int], days) -> DataFrame:
-        template = self.spark.read.parquet(os.path.join(self.table_dir, "template"))
-        paths = [os.path.join(self.state_dir, f"v={manifest[d]:012d}", f"day={d}") for d in sorted(days)]
-        if not paths:
-            return template
-        stored = self.spark.read.option("basePath", self.state_dir).parquet(*paths)
-        return template.unionByName(stored.select(*template.columns))
-
-    def state(self) -> DataFrame | None:
-        done = self.processed()
-        if not done:
-            return None
-        manifest = self._manifest(done[-1])
-        return self._read_days(manifest, manifest)
-
-    def seen_files(self) -> DataFrame | None:
-        done = self.processed()
-        if not done:
-            return None
-        # folders of a batch that failed before it was recorded are ignored
-        return (self.spark.read.parquet(self.files_dir)
-                .where(F.col("v") <= F.lit(done[-1])).select("file_name"))
-
-    def merge_batch(self, batch_id: int, lines: DataFrame) -> None:
-        """Merge one batch of delivered lines (all with one arrival time)."""
-        done = self.processed()
-        if done and batch_id <= done[-1]:
-            raise ValueError(f"batch {batch_id} is already merged")
-        seen = self.seen_files()
-        fresh = lines if seen is None else lines.join(seen, "file_name", "left_anti")
-        flows = accepted_flows(first_deliveries(fresh))
-        new_state = projected_batch(flows).groupBy(*ROLLUP_KEYS).agg(*partial_columns()).withColumn("day", _day())
-        if not done:
-            new_state.where(F.lit(False)).drop("day").write.mode("overwrite").parquet(
-                os.path.join(self.table_dir, "template"))
-        manifest = {} if not done else self._manifest(done[-1])
-        # the days a batch touches: at most one row per calendar day
-        touched = [r.day for r in new_state.select("day").distinct().collect()]
-        old_days = [d for d in touched if d in manifest]
-        combined = new_state.drop("day")
-        if old_days:
-            combined = self._read_days(manifest, old_days).drop("day").unionByName(combined)
-        merged = combined.groupBy(*ROLLUP_KEYS).agg(*merge_partial_columns()).withColumn("day", _day())
-        merged.write.mode("overwrite").partitionBy("day").parquet(
-            os.path.join(self.state_dir, f"v={batch_id:012d}"))
-        manifest.update({d: batch_id for d in touched})
-        self.spark.createDataFrame(sorted(manifest.items()), "day string, version long").coalesce(1).write.mode(
-            "overwrite").parquet(os.path.join(self.table_dir, f"manifest={batch_id:012d}"))
-        fresh.select("file_name").distinct().write.mode("overwrite").parquet(
-            os.path.join(self.files_dir, f"v={batch_id:012d}"))
-        self._record(batch_id)
-
-    def table(self) -> DataFrame | None:
-        """The current rollup: keys and the nine measures."""
-        s = self.state()
-        return None if s is None else finish_partial(s, ROLLUP_KEYS).select(*ROLLUP_KEYS, *MEASURES)
+
+def merge_flows(flows: DataFrame, table: str, anew: bool = False) -> DataFrame:
+    """Merge labelled flows into the stored rollup and return its nine measures.
+
+    ``batch`` numbers their batches in order; flows of batches that a day
+    already holds are passed over.
+    """
+    minute = minute_bucket(parse_flow_time(F.col("timestamp"), "auto"))
+    ratio = size_ratio(F.col("fwd_pkt_len_mean"), F.col("bwd_pkt_len_mean"))
+    rows = flows.where(F.col("label").isNotNull()).withColumn("minute", minute).withColumn("size_ratio", ratio).withColumn("day", _day())
+    if not anew and is_written(flows.sparkSession, table):
+        held = flows.sparkSession.read.schema("batch long, day int").parquet(table).groupBy("day").agg(F.max("batch").alias("held"))
+        rows = rows.join(F.broadcast(held), "day", "left").where(F.col("held").isNull() | (F.col("batch") > F.col("held")))
+    keys, latest = [*ROLLUP_KEYS, "day"], F.max("batch").alias("batch")
+    stored = merge_days(rows.groupBy(*keys).agg(*partial_columns(), latest), table,
+                        lambda both: both.groupBy(*keys).agg(*merge_partial_columns(), latest), anew)
+    return finish_partial(stored, ROLLUP_KEYS)
+
+
+def merge_arrivals(lines: DataFrame, table: str, anew: bool = False) -> DataFrame:
+    """Merge all delivered lines that the stored rollup lacks; their arrival times are the batches.
+
+    ``lines`` hold every delivery so far, so that a file name counts once.
+    """
+    return merge_flows(accepted_flows(lines, ["arrived_at"]).withColumn("batch", F.unix_micros("arrived_at")), table, anew)

@@ -9,7 +9,8 @@ The minute rollup uses a one-minute event-time window with a ten-minute
 watermark: a flow whose window ends at or before the watermark is dropped,
 and a window is appended to the output once the watermark passes its end.
 The watermark is declared on the parsed rows before any filter, so every
-accepted flow with a readable time advances it.
+accepted flow with a readable time advances it.  Without later flows the last
+windows would stay open; ``end_landing`` adds a file that closes them.
 
 Since Spark 3.4 a stateful operator filters late rows with the watermark of
 the previous micro-batch (so that chained stateful operators agree), which
@@ -24,8 +25,9 @@ batch replay in ``flowlens.streaming.replay`` defines.
 from __future__ import annotations
 
 import os
+from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,13 +35,17 @@ from flowlens.functions.numbers import size_ratio
 from flowlens.functions.time import parse_flow_time
 from flowlens.operators.classifier import fit_scorer
 from flowlens.operators.rollup import rollup_measures
-from flowlens.schema import ATTACK_LABEL, MEASURES, MODEL_FEATURES
+from flowlens.schema import ATTACK_LABEL, FLOW_COLUMNS, MEASURES, MODEL_FEATURES
 from flowlens.sources.csv_lines import classify_lines
 from flowlens.sources.flows import parse_flow_lines
+from flowlens.streaming.incremental import merge_flows
 
 LATENESS = "10 minutes"
 ALERT_SOURCES = 5
 MAX_FILE_AGE = "3650d"
+#: The flow identifier of the line that closes all windows.
+END_OF_LANDING = "end of landing"
+YEAR_0 = -62_200_000_000
 
 
 def landing_flows(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1,
@@ -58,6 +64,32 @@ def landing_flows(spark: SparkSession, landing_dir: str, files_per_trigger: int
     return flows.withColumn("event_time", parse_flow_time(F.col("timestamp"), "auto"))
 
 
+def end_landing(spark: SparkSession, landing_dir: str, lateness_minutes: int = 10) -> None:
+    """Close the windows of all flows that have landed, by a last file in their folder.
+
+    Its only line stands for a flow just so late that the watermark passes the
+    latest minute. Jobs count it nowhere. Later files may still land; their
+    flows of closed minutes are dropped as late.
+    """
+    landed = parse_flow_lines(classify_lines(spark.read.text(landing_dir).withColumnRenamed("value", "line")).where("status = 'accepted'"))
+    latest = landed.agg(F.max(F.unix_seconds(parse_flow_time(F.col("timestamp"), "auto")))).first()[0]
+    if latest is not None:
+        closing = datetime.fromtimestamp(latest + 60 * (lateness_minutes + 1), timezone.utc)
+        fields = {"flow_id": END_OF_LANDING, "timestamp": closing.strftime("%d/%m/%Y %H:%M:%S")}
+        line = ",".join(fields.get(c, "") for c in FLOW_COLUMNS)
+        spark.createDataFrame([(line,)], "line string").coalesce(1).write.mode("append").text(landing_dir)
+
+
+def _counted(condition: Column | None = None) -> Column:
+    """Whether a flow meets a condition and is not the one that closes windows.
+
+    Spark moves tests that don't name the event time below the watermark, which
+    must see every flow. No time is before the year 0, so naming it changes nothing.
+    """
+    real = ~F.col("flow_id").eqNullSafe(END_OF_LANDING)
+    return (real if condition is None else real & condition) | (F.unix_seconds("event_time") < YEAR_0)
+
+
 def _own_session(spark: SparkSession, per_file_watermark: bool) -> SparkSession:
     """A session for one job, so that its settings reach no other query."""
     own = spark.newSession()
@@ -67,7 +99,7 @@ def _own_session(spark: SparkSession, per_file_watermark: bool) -> SparkSession:
 
 
 def _windowed(flows: DataFrame, keys: list[str], lateness: str) -> DataFrame:
-    rows = (flows.withWatermark("event_time", lateness)
+    rows = (flows.withWatermark("event_time", lateness).where(_counted())
             .withColumn("size_ratio", size_ratio(F.col("fwd_pkt_len_mean"), F.col("bwd_pkt_len_mean"))))
     return (rows.groupBy(F.window("event_time", "1 minute").alias("w"), *keys).agg(*rollup_measures())
             .select(*[c for c in ("src_ip", "dst_ip") if c in keys], F.col("w.start").alias("minute"),
@@ -80,15 +112,33 @@ def start_minute_rollup(spark: SparkSession, landing_dir: str, output_dir: str,
     """Append closed (source, destination, minute, label) groups to a Parquet table."""
     spark = _own_session(spark, per_file_watermark)
     agg = _windowed(landing_flows(spark, landing_dir), ["src_ip", "dst_ip", "label"], lateness)
-    writer = (agg.where(F.col("label").isNotNull()).writeStream.outputMode("append").format("parquet")
+    # the minute is named for the reason that _counted gives
+    labelled = agg.where(F.col("label").isNotNull() | (F.unix_seconds("minute") < YEAR_0))
+    writer = (labelled.writeStream.outputMode("append").format("parquet")
               .option("path", output_dir).option("checkpointLocation", checkpoint))
     return (writer.trigger(**trigger) if trigger else writer).start()
 
 
+def start_rollup_maintenance(spark: SparkSession, landing_dir: str, table: str, checkpoint: str,
+                             trigger: dict | None = None) -> StreamingQuery:
+    """Merge landing files into the stored rollup in ``table``; no flow is too late for it.
+
+    A batch that is retried is merged once (see ``flowlens.streaming.incremental``).
+    """
+    flows = landing_flows(spark, landing_dir, files_per_trigger=1000).where(~F.col("flow_id").eqNullSafe(END_OF_LANDING))
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_flows(batch.withColumn("batch", F.lit(batch_id).cast("long")), table)
+
+    writer = flows.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    return (writer.trigger(**trigger) if trigger else writer).start()
+
+
 def start_label_counts(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint: str,
                        trigger: dict | None = None) -> StreamingQuery:
     """Keep running flow counts per label in ``output_dir`` (rewritten each trigger)."""
-    counts = landing_flows(spark, landing_dir).groupBy("label").agg(F.count(F.lit(1)).alias("n_flows"))
+    flows = landing_flows(spark, landing_dir).where(~F.col("flow_id").eqNullSafe(END_OF_LANDING))
+    counts = flows.groupBy("label").agg(F.count(F.lit(1)).alias("n_flows"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.coalesce(1).write.mode("overwrite").parquet(output_dir)
@@ -144,8 +194,7 @@ def start_attack_alerts(spark: SparkSession, landing_dir: str, output_dir: str,
     """
     spark = _own_session(spark, per_file_watermark)
     rows = landing_flows(spark, landing_dir).withWatermark("event_time", lateness)
-    attack = rows.where((F.col("label") == ATTACK_LABEL) & F.col("dst_ip").isNotNull()
-                        & F.col("src_ip").isNotNull() & F.col("event_time").isNotNull())
+    attack = rows.where(_counted((F.col("label") == ATTACK_LABEL) & F.col("dst_ip").isNotNull() & F.col("src_ip").isNotNull()))
     per_source = (attack.groupBy(F.window("event_time", "1 minute").alias("w"), "dst_ip", "src_ip")
                   .agg(F.count(F.lit(1)).alias("n_flows")))
 

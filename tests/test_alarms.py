@@ -95,3 +95,15 @@ def test_refreshing_adopts_only_better_detectors(spark, sf001):
         assert adopted == (n_correct is not None and (not stored or n_correct > n_correct_stored))
         stored = stored or adopted
     assert stored
+
+
+def test_thresholds_against_plain_counts(spark):
+    rows = [(i % 12 if i % 12 < 11 else None, i % 5 // 3) for i in range(100)]
+    found = alarms.threshold_report(spark.createDataFrame(rows, "votes int, n_labelled bigint")).orderBy("threshold").collect()
+    attacks = sum(a > 0 for _, a in rows)
+    for threshold, r in enumerate(found, 1):
+        alarm = [a for v, a in rows if v is not None and v >= threshold]
+        hits = sum(a > 0 for a in alarm)
+        assert tuple(r) == (threshold, len(alarm), hits, len(alarm) - hits, attacks - hits, hits / len(alarm), hits / attacks)
+    empty = alarms.threshold_report(spark.createDataFrame([], "votes int, n_labelled bigint")).collect()
+    assert {tuple(r)[1:] for r in empty} == {(0, 0, 0, 0, None, None)} and len(empty) == 10

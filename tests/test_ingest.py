@@ -7,12 +7,13 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from flowlens import cli
-from flowlens.operators.deliveries import current_summaries, upsert_summaries
+from flowlens.operators.deliveries import current_summaries
 from flowlens.plans.ingest import folder_lines, ingest
 from flowlens.schema import FLOW_COLUMNS
 from flowlens.sources import csv_lines
 from flowlens.sources.flows import parse_flow_lines, read_flows
 from flowlens.sources.tables import read_table
+from flowlens.streaming.incremental import upsert_summaries
 from tests.oracle import normalise
 
 HEADER = ",Flow ID,Src IP," + ",".join(["x"] * 81) + ",Label"
@@ -85,18 +86,15 @@ def test_first_deliveries_leave_lines_in_place(spark):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
-def test_upserts_in_several_runs_equal_one_merge(spark, scratch_dir):
-    d = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
-    rows = read_table(spark, d, "pair_minutes")
-    ordered = rows.withColumn("_t", F.unix_seconds("delivered_at"))
-    mid = ordered.agg(F.percentile_approx("_t", 0.5)).first()[0]
-    table = os.path.join(scratch_dir, "current")
-    upsert_summaries(spark, ordered.where(F.col("_t") <= mid).drop("_t"), table, 1)
-    got = upsert_summaries(spark, ordered.where(F.col("_t") > mid).drop("_t"), table, 2).collect()
-    again = upsert_summaries(spark, ordered.where(F.col("_t") > mid).drop("_t"), table, 2).collect()
-    want = normalise([tuple(r) for r in current_summaries(rows).collect()])
-    assert normalise([tuple(r) for r in got]) == want
-    assert normalise([tuple(r) for r in again]) == want
+def test_upserts_in_several_runs_equal_one_merge(spark, sf001, scratch_dir):
+    rows = read_table(spark, sf001, "pair_minutes")
+    seconds = F.unix_seconds("delivered_at")
+    middle = rows.agg(F.percentile_approx(seconds, 0.5)).first()[0]
+    table, want = os.path.join(scratch_dir, "current"), normalise([tuple(r) for r in current_summaries(rows).collect()])
+    upsert_summaries(rows.where(seconds <= middle), table)
+    for _ in range(2):  # the second run changes nothing
+        current = upsert_summaries(rows.where(seconds > middle), table)
+        assert current.columns == rows.columns and normalise([tuple(r) for r in current.collect()]) == want
 
 
 def test_command_line_job(spark, scratch_dir, capsys):

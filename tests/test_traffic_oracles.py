@@ -2,7 +2,7 @@
 
 import pytest
 
-from flowlens.plans import detection, ingest, ingest_sql, summaries_sql, traffic, traffic_sql
+from flowlens.plans import detection, flows, flows_sql, ingest, ingest_sql, summaries_sql, traffic, traffic_sql
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -15,6 +15,9 @@ CASES = [
     ("attack_share_by_hour", traffic.attack_share_by_hour, traffic_sql.ATTACK_SHARE_BY_HOUR_SQL),
     ("attack_source_blocklist", traffic.attack_source_blocklist, traffic_sql.ATTACK_SOURCE_BLOCKLIST_SQL),
     ("destination_surges", traffic.destination_surges, traffic_sql.DESTINATION_SURGES_SQL),
+    ("blocklist_backtest", traffic.blocklist_backtest, traffic_sql.BLOCKLIST_BACKTEST_SQL),
+    ("attack_impact", traffic.attack_impact, traffic_sql.ATTACK_IMPACT_SQL),
+    ("rank_flow_features", flows.rank_flow_features, flows_sql.RANK_FLOW_FEATURES_SQL),
     ("suspect_labels", traffic.suspect_labels, traffic_sql.SUSPECT_LABELS_SQL),
     ("ingest_flow_csv", ingest.ingest_flow_csv, ingest_sql.INGEST_FLOW_CSV_SQL),
     ("redelivered_files", ingest.redelivered_files, ingest_sql.REDELIVERED_FILES_SQL),
