@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from flowlens.llm import quality, toxicity
@@ -24,11 +26,21 @@ def test_toxicity_on_unseen_texts(spark, documents):
     assert all(0 <= s <= 1 for s in scores) and scores[60] == scores[61]
 
 
+def test_one_insult_in_a_long_text_of_any_script(spark, documents):
+    insults = {"en": "zorkhead", "de": "blödföhn", "ru": "дурень"}
+    fill = lambda i: " ".join(f"{w}{i * k % 97}x{w}" for k, w in enumerate(WORDS * 20))
+    rows = [(fill(i) + (f" {insult}! " if i % 4 == 0 else " ") + fill(i + 1), int(i % 4 == 0)) for i in range(240) for insult in insults.values()]
+    model = toxicity.fit_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    unseen = documents([f"{fill(500)} {x} {fill(501)}" for x in [*insults.values(), "quiet"]])
+    assert [r[0] >= 0.5 for r in unseen.orderBy("doc_id").select(toxicity.toxicity(F.col("text"), model)).collect()] == [True] * 3 + [False]
+
+
 def test_probabilities_of_a_class_sum_to_one():
-    import numpy as np
-    counts = np.random.default_rng(1).integers(0, 3, toxicity.SYMBOLS ** 2).astype(float)
-    smooth = toxicity._smooth(counts, np.full(toxicity.SYMBOLS, 1 / toxicity.SYMBOLS))
-    assert np.allclose(smooth.reshape(-1, toxicity.SYMBOLS).sum(axis=1), 1)
+    counts = np.random.default_rng(1).integers(0, 9, (1000, 2)).astype(float)
+    texts = counts.sum(axis=1)
+    for own in counts.T:
+        chance = toxicity.smooth(own, texts, own.sum(), np.minimum(own, 3).sum(), texts.sum() + len(texts) / 2)
+        assert chance.sum() == pytest.approx(1) and (chance > 0).all()
 
 
 def test_models_without_labels_score_all_alike(spark, documents):
