@@ -2,7 +2,8 @@
 
 Patterns find email addresses, network addresses, card and phone numbers. Those
 are seeds: the two words before each are a lexical pattern. Every other token
-with a digit is an instance that such a context may introduce, too. Scores pass
+with a digit, or with a sign between letters, is an instance that such a context
+may introduce, too. Scores pass
 between contexts and instances for a few rounds: a context is worth the mean of
 its instances, an instance the mean of its contexts, and seeds stay certain.
 Instances behind contexts that end with a high score are reported as personal
@@ -31,7 +32,7 @@ PATTERNS = {
 #: A text without this has no match.
 MARKS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
-INSTANCE = "(?<!\\S)[^\\s0-9]*+[0-9](?:\\S*[\\p{L}0-9])?"
+INSTANCE = "(?<!\\S)(?=[^\\s0-9]*+[0-9]|\\S*\\p{L}[^\\s\\p{L}0-9'’-]++\\p{L})\\S*[\\p{L}0-9]"
 
 ROUNDS = 3
 #: A context reports its instances from this score on ...
@@ -40,6 +41,8 @@ MIN_SCORE = 0.5
 MIN_SEEDS = 3
 #: Code points before a match that are searched for its two words of context.
 CONTEXT_CHARS = 80
+#: Elements of an array that are worked on together.
+BLOCK = 64
 
 
 def _let(value: Column, then: Callable[[Column], Column]) -> Column:
@@ -78,25 +81,61 @@ def _context(before: Column) -> Column:
     return F.when(F.size(words) >= 2, F.array_join(F.slice(words, -2, 2), " ")).otherwise("")
 
 
+def _blocks(values: Column) -> Column:
+    """An array cut into arrays of up to ``BLOCK`` elements."""
+    return F.transform(F.sequence(F.lit(0), F.floor((F.size(values) - 1) / BLOCK).cast("int")), lambda b: F.slice(values, b * BLOCK + 1, F.lit(BLOCK)))
+
+
+def _running(values: Column, begin: Column) -> Column:
+    """``begin``, then its sum with the first value, with the first two and so on."""
+    return F.aggregate(values, F.array(begin), lambda sums, x: F.concat(sums, F.array(F.element_at(sums, -1) + x)))
+
+
+def _places(lengths: Column) -> Column:
+    """Where each piece of a text begins, from the lengths of all pieces.
+
+    Sums grow inside short blocks only, so that many pieces take time in proportion.
+    """
+    totals = F.transform(_blocks(lengths), lambda block: F.aggregate(block, F.lit(0), lambda a, b: a + b))
+    return F.flatten(F.zip_with(_blocks(lengths), F.slice(_running(totals, F.lit(0)), F.lit(1), F.size(totals)),
+                                lambda block, begin: F.slice(_running(block, begin), F.lit(1), F.size(block))))
+
+
 def find_matches(text: Column, pattern: str, kind: str | None = None) -> Column:
     """Non-overlapping matches, leftmost first: ``(kind, start, end, value, context)`` in code points."""
     empty = F.array().cast("array<struct<kind:string,start:int,end:int,value:string,context:string>>")
 
-    def place(found: Column) -> Column:
-        def step(state: Column, pair: Column) -> Column:
-            start = state["at"] + F.length(pair["before"])
-            end = start + F.length(pair["value"])
-            match = F.struct(F.lit(kind).cast("string").alias("kind"), start.alias("start"), end.alias("end"),
-                             pair["value"].alias("value"), _context(F.concat(state["tail"], pair["before"])).alias("context"))
-            # What a match follows may reach back over the match before it.
-            tail = _tail(F.concat(state["tail"], _tail(pair["before"]), _tail(pair["value"])))
-            return F.struct(end.alias("at"), tail.alias("tail"), F.concat(state["matches"], F.array(match)).alias("matches"))
+    def place(pairs: Column, begins: Column) -> Column:
+        def match(pair: Column, i: Column) -> Column:
+            start = F.get(begins, i) + F.length(pair["before"])
+            # The words before a match may belong to the two matches before it.
+            earlier = [_tail(F.coalesce(F.get(pairs, i - back)[part], F.lit(""))) for back in (2, 1) for part in ("before", "value")]
+            return F.struct(F.lit(kind).cast("string").alias("kind"), start.alias("start"), (start + F.length(pair["value"])).alias("end"),
+                            pair["value"].alias("value"), _context(F.concat(*earlier, _tail(pair["before"]))).alias("context"))
+
+        return F.transform(pairs, match)
+
+    def pair_up(found: Column) -> Column:
+        return F.zip_with(F.slice(F.split(text, pattern), F.lit(1), F.size(found)), found,
+                          lambda before, value: F.struct(before.alias("before"), value.alias("value")))
+
+    def all_places(pairs: Column) -> Column:
+        lengths = F.transform(pairs, lambda p: F.length(p["before"]) + F.length(p["value"]))
+        return _let(lengths, lambda known: _let(_places(known), lambda begins: place(pairs, begins)))
+
+    return _let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
+                lambda found: F.when(F.size(found) > 0, _let(pair_up(found), all_places)).otherwise(empty))
+
+
+def _clear_of(others: Column, seeds: Column) -> Column:
+    """The matches that overlap no seed; each block of them is held against the seeds near it only."""
+    meet = lambda a, b: (a["start"] < b["end"]) & (b["start"] < a["end"])
 
-        pairs = F.zip_with(F.slice(F.split(text, pattern), F.lit(1), F.size(found)), found,
-                           lambda before, value: F.struct(before.alias("before"), value.alias("value")))
-        return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), F.lit("").alias("tail"), empty.alias("matches")), step, lambda state: state["matches"])
+    def clear(block: Column) -> Column:
+        reach = F.struct(block[0]["start"].alias("start"), F.element_at(block, -1)["end"].alias("end"))
+        return _let(F.filter(seeds, lambda s: meet(s, reach)), lambda near: F.filter(block, lambda o: ~F.exists(near, lambda s: meet(s, o))))
 
-    return _let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda found: F.when(F.size(found) > 0, place(found)).otherwise(empty))
+    return F.when(F.size(others) > 0, F.flatten(F.transform(_blocks(others), clear))).otherwise(others)
 
 
 def _seeds(text: Column, kind: str) -> Column:
@@ -135,8 +174,7 @@ def private_spans(documents: DataFrame, key: str = "doc_id", text: str = "text")
     content = F.coalesce(F.col(text), F.lit(""))
     found = documents.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), F.concat(*[_seeds(content, kind) for kind in KINDS]).alias("seeds"),
                              find_matches(content, INSTANCE).alias("others"))
-    apart = F.filter("others", lambda o: ~F.exists("seeds", lambda s: (s["start"] < o["end"]) & (o["start"] < s["end"])))
-    rows = stored(found.withColumn("others", apart))
+    rows = stored(found.withColumn("others", _clear_of(F.col("others"), F.col("seeds"))))
     added = (rows.select("row", F.explode("others").alias("m")).select("row", "m.start", "m.end", "m.context")
              .join(_score_contexts(rows), "context"))
     order = F.array_position(F.array(*[F.lit(k) for k in KINDS]), F.col("kind"))

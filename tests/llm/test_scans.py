@@ -1,5 +1,6 @@
 import base64
 import json
+import random
 import re
 
 from pyspark.sql import functions as F
@@ -82,6 +83,34 @@ def test_contexts_find_what_no_pattern_knows(documents):
         ("ip", "1.2.3.4"), ("card", "4111 1111 1111 1111"), ("phone", "+1 (202) 555-0100")] or [s.kind for s in last.seeds] == ["ip", "phone"]
 
 
+def _plain_seeds(text):
+    """The four patterns by their definition: leftmost matches, each then checked."""
+    luhn = lambda digits: sum(d if i % 2 == 0 else d * 2 - 9 * (d > 4) for i, d in enumerate(map(int, reversed(digits)))) % 10 == 0
+    digits = lambda m: re.sub("[^0-9]", "", m[0])
+    rules = {"email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+             "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(x) <= 255 for x in m[0].split("."))),
+             "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 13 <= len(digits(m)) <= 19 and luhn(digits(m))),
+             "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15)}
+    return [(kind, m.start(), m.end()) for kind, (pattern, valid) in rules.items() for m in re.finditer(pattern, text) if valid(m)]
+
+
+def test_patterns_against_their_definition(documents):
+    pick = random.Random(4)
+    parts = ["a@b.c", "é", "1.2.3.4", "256.1.1.1.9", "4111 1111-1111 1111", "+1 (202) 555-0100", "a..b@c", "@", ".", " ", "+", "-", "12", "𝄞", "x-y@z.-.q", "\n"]
+    texts = ["".join(pick.choice(parts) for _ in range(pick.randint(1, 60))) for _ in range(300)]
+    texts.append(" ".join(pick.choice(parts) for _ in range(3000)))
+    for r in private_data.private_spans(documents(texts)).collect():
+        assert [tuple(s) for s in r.seeds] == _plain_seeds(texts[r.doc_id])
+
+
+def test_a_text_of_very_many_numbers(documents):
+    texts = [f"{i}. You may reach me at user{i}@example.com today" for i in range(12)]
+    texts.append("You may reach me at jane(at)example today " + "\n".join(f"n{i} 10.0.0.{i % 300}" for i in range(50_000)))
+    (long,) = private_data.private_spans(documents(texts)).where("doc_id = 12").collect()
+    assert [texts[12][s.start:s.end] for s in long.learnt] == ["jane(at)example"]
+    assert [tuple(s) for s in long.seeds] == _plain_seeds(texts[12])
+
+
 def test_a_context_reaches_over_the_match_before(documents):
     # Addresses made up for the test.
     texts = [f"Desk 7 mail user{i}@example.com today" for i in range(12)] + ["Desk 7 mail user77(at)example today", "room 7 for user78(at)example"]
