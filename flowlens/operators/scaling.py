@@ -17,9 +17,9 @@ from pyspark.sql import types as T
 from flowlens.functions.numbers import is_nan
 
 
-def assemble_features(df: DataFrame, cols: list[str], out: str = "features") -> DataFrame:
-    """Pack numeric ``cols``, in order, into one ``array<double>`` column."""
-    return df.withColumn(out, F.array(*[F.col(c).cast("double") for c in cols]))
+def assemble_features(df: DataFrame, cols: list[str | Column], out: str = "features") -> DataFrame:
+    """Pack numeric columns or expressions, in order, into one ``array<double>`` column."""
+    return df.withColumn(out, F.array(*[(F.col(c) if isinstance(c, str) else c).cast("double") for c in cols]))
 
 
 def _floating(df: DataFrame, c: str) -> bool:
@@ -58,7 +58,7 @@ def _scaled(df: DataFrame, cols: list[str], params: list[tuple[float, float]], o
     parts: list[Column] = [
         (F.col(c).cast("double") - F.lit(centre)) / F.lit(spread) for c, (centre, spread) in zip(cols, params)
     ]
-    return df.withColumn(out, F.array(*parts))
+    return assemble_features(df, parts, out)
 
 
 def standard_params(train: DataFrame, cols: list[str]) -> list[tuple[float, float]]:

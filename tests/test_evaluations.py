@@ -7,10 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowlens.operators.sampling import fold_of, split_train_test
-from flowlens.plans import models
+from flowlens.plans import detection, embeddings, ingest, models, traffic
 from flowlens.plans.common import balanced_summaries, flows
 from flowlens.plans.detection import balanced_flow_rollup
+from flowlens.plans.flows import rollup_unlabelled
+from flowlens.plans.summaries import feature_quantiles_by_class
 from flowlens.schema import MEASURES, MODEL_FEATURES
+from flowlens.sources.csv_lines import accepted_flows
 
 
 def predict(train, test, features, k, scaler):
@@ -78,3 +81,56 @@ def test_later_days_are_judged_by_earlier_ones(spark, sf001):
         predicted = predict(train, test, MODEL_FEATURES, 10, "standard")
         caught = sum(x.label == p == "ddos" for x, p in zip(test, predicted))
         assert (r.n_correct, r.n_attack_found, r.accuracy) == (right(test, predicted), caught, right(test, predicted) / len(test))
+
+
+def test_scores_on_another_capture(spark, sf001):
+    train = balanced_summaries(spark, sf001).collect()
+    test = balanced_flow_rollup(flows(spark, sf001)).collect()
+    n_correct = right(test, predict(train, test, MODEL_FEATURES, 10, "standard"))
+    assert tuple(models.cross_sensor_accuracy(spark, sf001).first()) == (len(test), n_correct, n_correct / len(test))
+
+
+def test_minutes_are_labelled_without_their_own_labels(spark, sf001):
+    groups = rollup_unlabelled(spark, sf001).collect()
+    whole = [r for r in groups if all(r[c] is not None for c in MODEL_FEATURES)]
+    expected = {tuple(r[:3]): p for r, p in zip(whole, predict(balanced_summaries(spark, sf001).collect(), whole, MODEL_FEATURES, 10, "standard"))}
+    found = {(r.src_ip, r.dst_ip, r.minute): r.prediction for r in models.score_unlabelled_minutes(spark, sf001).collect()}
+    assert found == {tuple(r[:3]): expected.get(tuple(r[:3])) for r in groups} and len(set(found.values())) > 1
+
+
+@pytest.mark.parametrize("job, flow_rows", [
+    (detection.detect_ddos_full, flows),
+    (ingest.detect_ddos_csv, lambda spark, folder: accepted_flows(ingest.lines(spark, folder)))], ids=["table", "lines"])
+def test_detection(spark, sf001, job, flow_rows):
+    count = None if job is detection.detect_ddos_full else detection.DEFAULT_COUNT
+    rows = split_train_test(balanced_flow_rollup(flow_rows(spark, sf001), count)).collect()
+    test = [r for r in rows if not r.is_train]
+    n_correct = right(test, predict([r for r in rows if r.is_train], test, MODEL_FEATURES, 10, "standard"))
+    assert tuple(job(spark, sf001).first()) == (len(test), n_correct, n_correct / len(test))
+
+
+def test_embeddings_vote_by_their_nearest(spark, sf001):
+    rows = embeddings.usable_embeddings(spark, sf001).collect()
+    train, test = (sorted((r for r in rows if r.is_train == side), key=lambda r: r.vec_id) for side in (True, False))
+    distance = ((np.array([r.features for r in test])[:, None] - np.array([r.features for r in train])[None]) ** 2).sum(axis=2)
+    order = np.argsort(np.rint(distance * 1e9), axis=1, kind="stable")[:, :10]
+    found = {(r.vec_id, r["rank"]): r.neighbor_id for r in embeddings.knn_neighbors_embeddings(spark, sf001).collect()}
+    assert found == {(q.vec_id, k + 1): train[i].vec_id for q, near in zip(test, order) for k, i in enumerate(near)}
+    for r in embeddings.knn_classify_embeddings(spark, sf001).collect():
+        votes = Counter(train[i].label for i in order[[q.vec_id for q in test].index(r.vec_id)])
+        assert r.prediction == min(votes, key=lambda lab: (-votes[lab], lab)) and r.correct == (r.prediction == r.label)
+
+
+def test_quantiles_and_source_estimates_keep_their_bounds(spark, sf001):
+    rows = balanced_summaries(spark, sf001).collect()
+    for r in feature_quantiles_by_class(spark, sf001).collect():
+        values = np.sort([float(x[r.feature]) for x in rows if (x.label == "ddos") == (r["class"] == "ddos")])
+        low, high = np.searchsorted(values, r.value) + 1, np.searchsorted(values, r.value, "right")
+        place = int(np.ceil(r.p * len(values)))
+        assert low <= high and low - 0.01 * len(values) <= place <= high + 0.01 * len(values)
+    exact = {(r.dst_ip, r.minute): (r.n_sources, r.n_flows) for r in traffic.victim_minute_sources(spark, sf001).collect()}
+    estimates = traffic.approx_victim_sources(spark, sf001).collect()
+    assert len(estimates) == len(exact)
+    for r in estimates:
+        n_sources, n_flows = exact[r.dst_ip, r.minute]
+        assert r.n_flows == n_flows and abs(r.n_sources_est - n_sources) <= max(1, 0.08 * n_sources)
