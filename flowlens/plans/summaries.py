@@ -38,15 +38,14 @@ def clean_rollup_keep_infinite(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_pair_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current summary per key: the latest delivery wins.
 
-    Each day's deliveries are put into the table ``current_pair_minutes`` of the
-    warehouse, which is built anew and returned as read back.
+    A first run stores all deliveries but the last day's as the table
+    ``current_pair_minutes`` of the warehouse, and a second puts that day's in.
     """
     delivered, table = summaries(spark, data_dir), warehouse_path(spark, "current_pair_minutes")
     day = F.unix_date(utc_day(F.col("delivered_at")))
-    days = sorted(r[0] for r in delivered.select(day).distinct().collect()) or [0]  # one row per day
-    for one in days:
-        current = upsert_summaries(delivered.where(day == one), table, anew=one == days[0])
-    return current
+    last = delivered.agg(F.max(day)).first()[0]
+    upsert_summaries(delivered.where(day < last), table, anew=True)
+    return upsert_summaries(delivered.where(day == last), table)
 
 
 def pair_minute_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
