@@ -183,3 +183,29 @@ def test_weighted_vote(spark):
              3: [("b", 0.0), ("a", 0.0), ("a", 0.0)]}
     nb = spark.createDataFrame([(q, i, lab, d, i + 1) for q, v in votes.items() for i, (lab, d) in enumerate(v)], shape)
     assert {r.qid: r.weighted_prediction for r in knn_mod.weighted_vote(nb, "qid").collect()} == {0: "a", 1: "b", 2: "a", 3: "a"}
+
+
+def test_wide_vectors_are_compared_in_blocks(spark, monkeypatch):
+    # blocks of a few rows; cells would be copied to every query here
+    monkeypatch.setattr(knn_mod, "BROADCAST_ROWS", 100)
+    monkeypatch.setattr(knn_mod, "BLOCK_NUMBERS", 64 * 70)
+    monkeypatch.setattr(knn_mod, "_voronoi_join", None)
+    rng = np.random.default_rng(3)
+    t = [(i, str(i % 10), rng.normal(0, 1, 64).round(3).tolist()) for i in range(300)]
+    q = [(i, rng.normal(0, 1, 64).round(3).tolist()) for i in range(40)]
+    qdf, tdf = frames(spark, q, t)
+    assert run(qdf, tdf, 10, "auto") == brute(q, t, 10)
+
+
+@pytest.mark.parametrize("dimensions", [4, 64])
+def test_close_and_distant_vectors_rank_by_their_exact_distance(dimensions):
+    rng = np.random.default_rng(11)
+    # far from the origin, in tight groups, with more ties by rounding than neighbours asked for
+    t = 1000 + rng.integers(0, 3, (700, dimensions)) * 1e-4 + rng.integers(0, 2, (700, 1)) * 50
+    t[:60] = t[0] + rng.normal(0, 1e-7, (60, dimensions))
+    q = np.concatenate([t[:20], t[300:320] + 1e-5])
+    rows, cols, d2 = knn_mod._local_topk(q, t, 10)
+    exact = knn_mod._sq_dist(q, t)
+    want = np.argsort(np.rint(exact * 1e9), axis=1, kind="stable")[:, :10]
+    assert (cols.reshape(-1, 10) == want).all() and (rows == np.repeat(np.arange(len(q)), 10)).all()
+    assert (d2.reshape(-1, 10) == np.take_along_axis(exact, want, 1)).all()
