@@ -23,10 +23,10 @@ def usable_embeddings(spark: SparkSession, data_dir: str, dims: int = DIMENSIONS
                             ident_col="vec_id")
 
 
-def _neighbours(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _neighbours(spark: SparkSession, data_dir: str, labels_only: bool = False) -> tuple[DataFrame, DataFrame]:
     rows = usable_embeddings(spark, data_dir)
     test = rows.where(~F.col("is_train"))
-    nb = knn_join(test, rows.where("is_train"), 10, query_id="vec_id", train_id="vec_id")
+    nb = knn_join(test, rows.where("is_train"), 10, query_id="vec_id", train_id="vec_id", labels_only=labels_only)
     return rows, nb
 
 
@@ -37,7 +37,7 @@ def knn_neighbors_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def knn_classify_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-neighbour vote per test vector, with whether it was right."""
-    rows, nb = _neighbours(spark, data_dir)
+    rows, nb = _neighbours(spark, data_dir, labels_only=True)
     pred = knn_vote(nb, "vec_id")
     return (rows.where(~F.col("is_train")).select("vec_id", "label").join(pred, "vec_id")
             .withColumn("correct", F.col("prediction") == F.col("label")))

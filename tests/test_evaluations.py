@@ -134,3 +134,22 @@ def test_quantiles_and_source_estimates_keep_their_bounds(spark, sf001):
     for r in estimates:
         n_sources, n_flows = exact[r.dst_ip, r.minute]
         assert r.n_flows == n_flows and abs(r.n_sources_est - n_sources) <= max(1, 0.08 * n_sources)
+
+
+def searches(monkeypatch, module):
+    """The identifiers' types and the columns found, of each neighbour search that ``module`` makes."""
+    made, search = [], module.knn_join
+
+    def noted(rows, train, k, **names):
+        near = search(rows, train, k, **names)
+        made.append((dict(rows.dtypes)[names["query_id"]], dict(train.dtypes)[names["train_id"]], "neighbor_id" in near.columns))
+        return near
+
+    monkeypatch.setattr(module, "knn_join", noted)
+    return made
+
+
+def test_a_vote_on_embeddings_moves_no_identifiers_of_neighbours(spark, sf001, monkeypatch):
+    made = searches(monkeypatch, embeddings)
+    assert embeddings.knn_classify_embeddings(spark, sf001).count() > 0
+    assert made == [("bigint", "bigint", False)]
