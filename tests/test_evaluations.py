@@ -153,3 +153,9 @@ def test_a_vote_on_embeddings_moves_no_identifiers_of_neighbours(spark, sf001, m
     made = searches(monkeypatch, embeddings)
     assert embeddings.knn_classify_embeddings(spark, sf001).count() > 0
     assert made == [("bigint", "bigint", False)]
+
+
+def test_scores_without_each_measure_are_searched_by_number(spark, sf001, monkeypatch):
+    made = searches(monkeypatch, models)
+    assert models.feature_scores(spark, sf001).count() == 10
+    assert made == [("bigint", "bigint", False)]
