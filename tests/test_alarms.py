@@ -10,6 +10,7 @@ from flowlens.plans import alarms, models
 from flowlens.plans.common import balanced_summaries
 from flowlens.plans.traffic import attack_episodes
 from flowlens.plans.flows import rollup_unlabelled
+from tests.test_evaluations import searches
 
 ROWS = "row_id string, label string, fwd_pkts_sum bigint, bwd_pkts_sum bigint, duration_sum double, flow_count bigint"
 
@@ -107,3 +108,13 @@ def test_thresholds_against_plain_counts(spark):
         assert tuple(r) == (threshold, len(alarm), hits, len(alarm) - hits, attacks - hits, hits / len(alarm), hits / attacks)
     empty = alarms.threshold_report(spark.createDataFrame([], "votes int, n_labelled bigint")).collect()
     assert {tuple(r)[1:] for r in empty} == {(0, 0, 0, 0, None, None)} and len(empty) == 10
+
+
+@pytest.mark.parametrize("job", [
+    models.score_unlabelled_minutes,
+])
+def test_minutes_are_searched_by_number(spark, sf0001, monkeypatch, job):
+    # texts that name a minute's hosts would be most of what is moved
+    made = searches(monkeypatch, detector)
+    job(spark, sf0001).collect()
+    assert made == [("bigint", "string", False)]
