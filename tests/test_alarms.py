@@ -112,6 +112,7 @@ def test_thresholds_against_plain_counts(spark):
 
 @pytest.mark.parametrize("job", [
     models.score_unlabelled_minutes,
+    alarms.alarm_threshold_report,
     alarms.incident_detection_delay,
 ])
 def test_minutes_are_searched_by_number(spark, sf0001, monkeypatch, job):
