@@ -112,6 +112,7 @@ def test_thresholds_against_plain_counts(spark):
 
 @pytest.mark.parametrize("job", [
     models.score_unlabelled_minutes,
+    alarms.detect_attack_incidents,
     alarms.alarm_threshold_report,
     alarms.incident_detection_delay,
 ])
