@@ -36,20 +36,20 @@ def split_rows(balanced: DataFrame, features: list[str], seed: int = 42) -> Data
 
 
 def neighbours(split: DataFrame, k: int, features: list[str] = MODEL_FEATURES, scaler: str = "standard",
-               score_train: bool = False, strategy: str = "auto") -> DataFrame:
+               score_train: bool = False, strategy: str = "auto", labels_only: bool = False) -> DataFrame:
     """Scaled neighbours of test rows (or of every row with ``score_train``)."""
     train = split.where("is_train")
     require_rows(train, k)
     scaled = apply_params(split, features, fit_params(train, features, scaler))
     queries = scaled if score_train else scaled.where(~F.col("is_train"))
     return knn_join(queries, scaled.where("is_train"), k, query_id="row_id", train_id="row_id",
-                    strategy=strategy)
+                    strategy=strategy, labels_only=labels_only)
 
 
 def predictions(split: DataFrame, k: int = 10, features: list[str] = MODEL_FEATURES,
                 scaler: str = "standard", score_train: bool = False, strategy: str = "auto") -> DataFrame:
     """``(row_id, label, is_train, prediction)`` for scored rows."""
-    nb = neighbours(split, k, features, scaler, score_train, strategy)
+    nb = neighbours(split, k, features, scaler, score_train, strategy, labels_only=True)
     rows = split if score_train else split.where(~F.col("is_train"))
     return rows.select("row_id", "label", "is_train").join(knn_vote(nb, "row_id"), "row_id")
 
@@ -81,7 +81,7 @@ def grouped_predictions(train: DataFrame, test: DataFrame, group: str, k: int =
                  / F.when(F.col("_spreads")[i] == 0, 1.0).otherwise(F.col("_spreads")[i]) for i, c in enumerate(features)]
         return rows.join(fitted, rows[group] == F.col("_group")).withColumn("features", F.array(*parts))
 
-    near = knn_join(scaled(test), scaled(train), k, query_id="row_id", train_id="row_id", within=group)
+    near = knn_join(scaled(test), scaled(train), k, query_id="row_id", train_id="row_id", within=group, labels_only=True)
     return test.select(group, "row_id", "label").join(knn_vote(near, "row_id"), "row_id", "left")
 
 

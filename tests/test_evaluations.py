@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from flowlens.operators import classifier
 from flowlens.operators.sampling import fold_of, split_train_test
 from flowlens.plans import detection, embeddings, ingest, models, traffic
 from flowlens.plans.common import balanced_summaries, flows
@@ -159,3 +160,9 @@ def test_scores_without_each_measure_are_searched_by_number(spark, sf001, monkey
     made = searches(monkeypatch, models)
     assert models.feature_scores(spark, sf001).count() == 10
     assert made == [("bigint", "bigint", False)]
+
+
+def test_cross_validation_hands_no_identifiers_of_neighbours_on(spark, sf001, monkeypatch):
+    made = searches(monkeypatch, classifier)
+    assert models.knn_cross_validation(spark, sf001).count() == 5
+    assert made == [("string", "string", False)]
