@@ -178,7 +178,7 @@ def order_texts(lengths: list[int], index: Index, window: int) -> list[int]:
 
 
 def _pack(keys: list, texts: list[str], encoding: tiktoken.Encoding, statistics: tuple, window: int, sequence: int) -> pd.DataFrame:
-    tokens = [np.array([*encoding.encode(t, allowed_special="all"), END_ID], "<u4") for t in texts]
+    tokens = [np.append(encoding.encode_to_numpy(t, allowed_special="all"), END_ID).astype("<u4") for t in texts]
     index = Index([t.encode() for t in texts], *statistics)
     rows, at = [], 0
     for k in order_texts([len(t) for t in tokens], index, window):
