@@ -175,6 +175,25 @@ def test_planes_between_pivots_spare_comparisons_on_skewed_data():
     assert compared < 0.7 * compared_by_radius
 
 
+def test_queries_beside_a_dense_line_visit_few_of_its_cells():
+    rng = np.random.default_rng(9)
+    # floods that differ in duration only, and queries a little off them
+    vectors = np.column_stack([rng.uniform(0, 10, 8000), np.zeros(8000), np.ones(8000)])
+    queries = np.column_stack([rng.uniform(0, 10, 200), np.full(200, 1.5), np.ones(200)])
+    pivots = vectors[:200]
+    cell_distance = knn_mod._pivot_distances(vectors, pivots)
+    cell = cell_distance.argmin(axis=1)
+    radius = np.array([cell_distance[cell == c, c].max() for c in range(len(pivots))])
+    low, high = (np.array([corner(vectors[cell == c], axis=0) for c in range(len(pivots))]) for corner in (np.min, np.max))
+    distance = knn_mod._sq_dist(queries, vectors)
+    tau2 = np.sort(distance, axis=1)[:, 9]
+    near = knn_mod._boxes_in_reach(queries, low, high, tau2)
+    for q in range(len(queries)):
+        assert near[q, cell[distance[q] <= tau2[q]]].all()
+    by_pivots = knn_mod._cells_in_reach(knn_mod._pivot_distances(queries, pivots), pivots, radius, tau2)
+    assert (near & by_pivots).sum() < 0.2 * by_pivots.sum()
+
+
 def test_weighted_vote(spark):
     shape = "qid bigint, neighbor_id bigint, neighbor_label string, distance double, rank int"
     votes = {0: [("b", 1.0), ("b", 1.0), ("a", 0.4)],       # one near neighbour outweighs two
