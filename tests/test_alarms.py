@@ -60,6 +60,21 @@ def test_incidents_of_hand_made_minutes(spark):
     assert found == {("v", at(0)): (at(6), 2, 2, 6, 3), ("v", at(11)): (at(12), 1, 1, 4, 0), ("w", at(3)): (at(4), 1, 1, 1, 0)}
 
 
+def test_incidents_take_their_minutes_once(spark):
+    # a prediction costs a neighbour search
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def predict(source):
+        made.add(1)
+        return "ddos"
+
+    rows = [(f"s{i % 7}", f"d{i % 3}", at(i), 1, 0) for i in range(60)]
+    minutes = spark.createDataFrame(rows, GROUPS.rsplit(",", 1)[0]).withColumn("prediction", predict.asNondeterministic()("src_ip"))
+    assert len(alarms.find_incidents(minutes).collect()) == 3
+    assert made.value == 60
+
+
 def test_incidents_are_replaced_by_a_rerun(spark, sf0001):
     first = {tuple(r) for r in alarms.detect_attack_incidents(spark, sf0001).collect()}
     again = [tuple(r) for r in alarms.detect_attack_incidents(spark, sf0001).collect()]
