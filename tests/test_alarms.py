@@ -113,6 +113,13 @@ def test_refreshing_adopts_only_better_detectors(spark, sf001):
     assert stored
 
 
+def test_thresholds_keep_no_names_of_hosts(spark, sf0001, monkeypatch):
+    kept, label = [], alarms.label_minutes
+    monkeypatch.setattr(alarms, "label_minutes", lambda groups, *rest: kept.append(groups.columns) or label(groups, *rest))
+    assert alarms.alarm_threshold_report(spark, sf0001).count() == 10
+    assert kept == [["fwd_pkts_sum", "bwd_pkts_sum", "duration_sum", "flow_count", "n_labelled"]]
+
+
 def test_thresholds_against_plain_counts(spark):
     rows = [(i % 12 if i % 12 < 11 else None, i % 5 // 3) for i in range(100)]
     found = alarms.threshold_report(spark.createDataFrame(rows, "votes int, n_labelled bigint")).orderBy("threshold").collect()
